@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 
 
 def kmeans_estimator(k: int = 8, seed: int = 1, max_iter: int = 10, init: str = "random") -> KMeans:
-    return KMeans(k=k, seed=seed, maxIter=max_iter, initMode=init, featuresCol="features", predictionCol="cluster")
+    # The row solver suits sparse, wide features and copes with repeated points.
+    return KMeans(k=k, seed=seed, maxIter=max_iter, initMode=init, featuresCol="features",
+                  predictionCol="cluster", solver="row")
 
 
 def kmeans_pipeline(
@@ -110,7 +112,7 @@ def elbow_curve(spark, posts: DataFrame, ks=range(2, 11), width: int = CLUSTER_W
     try:
         for k in ks:
             try:
-                model = KMeans(k=k, seed=seed, maxIter=max_iter, predictionCol="cluster").fit(feats)
+                model = KMeans(k=k, seed=seed, maxIter=max_iter, predictionCol="cluster", solver="row").fit(feats)
                 d = distance_column(spark, model)
                 wssse = model.transform(feats).select(F.sum(d * d).alias("w")).first()["w"]
                 rows.append((int(k), float(wssse or 0.0), None))

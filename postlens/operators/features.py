@@ -11,7 +11,13 @@ Two forms of the same features:
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
+import numpy as np
+from pyspark import keyword_only
+from pyspark.ml import Estimator
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VectorSlicer
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.stat import Summarizer
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,25 +42,57 @@ def stop_word_remover(input_col: str = "tokens", output_col: str = "filtered") -
     return StopWordsRemover(inputCol=input_col, outputCol=output_col, stopWords=STOP_WORDS, caseSensitive=False)
 
 
+class ActiveFeatures(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Keep only the vector positions that are non-zero in some row of the fitting data.
+
+    Hashed text features are wide (2^20) but few buckets occur.  Dropping positions
+    that are zero in every row changes no Euclidean distance, dot product or mean, so
+    k-means on the kept positions finds the same clusters, distances and costs, while
+    its dense centres shrink from k x width to k x (buckets in use).  The fitted
+    stage is a ``VectorSlicer``.
+    """
+
+    @keyword_only
+    def __init__(self, inputCol: str = "weighted", outputCol: str = "features"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset):
+        nnz = dataset.select(Summarizer.numNonZeros(F.col(self.getInputCol())).alias("nnz")).first()["nnz"]
+        if nnz is None:
+            used = [0]
+        else:
+            used = np.flatnonzero(nnz.toArray()).tolist() or [0]
+        return VectorSlicer(inputCol=self.getInputCol(), outputCol=self.getOutputCol(), indices=used)
+
+
 def featurizer_stages(
     width: int = CLUSTER_WIDTH,
     weighting: str = "tfidf",
     min_doc_freq: int = 0,
     input_col: str = "text",
+    compact: bool = True,
 ) -> list:
     """Tokenize, drop stop words, hash counts into ``width`` buckets, optionally weight by idf.
 
-    The result column is ``features``.
+    The result column is ``features``; with ``compact`` the buckets no row uses are
+    dropped (see ``ActiveFeatures``).
     """
+    if weighting not in ("tfidf", "tf"):
+        raise ValueError("weighting is 'tfidf' or 'tf'")
+    weighted = weighting == "tfidf"
+    counts_out = "tf" if (weighted or compact) else "features"
     stages = [
         tokenizer(input_col, "tokens"),
         stop_word_remover("tokens", "filtered"),
-        HashingTF(inputCol="filtered", outputCol="tf" if weighting == "tfidf" else "features", numFeatures=width),
+        HashingTF(inputCol="filtered", outputCol=counts_out, numFeatures=width),
     ]
-    if weighting == "tfidf":
-        stages.append(IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq))
-    elif weighting != "tf":
-        raise ValueError("weighting is 'tfidf' or 'tf'")
+    last = counts_out
+    if weighted:
+        last = "weighted" if compact else "features"
+        stages.append(IDF(inputCol="tf", outputCol=last, minDocFreq=min_doc_freq))
+    if compact:
+        stages.append(ActiveFeatures(inputCol=last, outputCol="features"))
     return stages
 
 
