@@ -21,17 +21,19 @@ TERMS_PER_PASS = 100_000
 _AUTOMATA: dict[int, object] = {}
 
 
-def _automaton(bc):
-    auto = _AUTOMATA.get(bc.id)
+def _automaton(terms: list[str]):
+    """The automaton of a broadcast term list, built once per Python worker."""
+    key = id(terms)
+    auto = _AUTOMATA.get(key)
     if auto is None:
         import ahocorasick
 
         auto = ahocorasick.Automaton()
-        for term in bc.value:
+        for term in terms:
             auto.add_word(term, term)
         auto.make_automaton()
         _AUTOMATA.clear()
-        _AUTOMATA[bc.id] = auto
+        _AUTOMATA[key] = auto
     return auto
 
 
@@ -69,7 +71,7 @@ def match_terms(
         bc = spark.sparkContext.broadcast([r["term"] for r in chunk.collect()])
 
         def scan(batches: Iterator[pd.DataFrame], bc=bc) -> Iterator[pd.DataFrame]:
-            auto = _automaton(bc)
+            auto = _automaton(bc.value)
             for batch in batches:
                 keys, found_terms = [], []
                 for k, text in zip(batch[key], batch[text_col]):
