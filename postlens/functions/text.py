@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Every run of Unicode white space (Java's White_Space class under (?U)).
 UNICODE_SPACE_RUN = r"(?U)\s+"
@@ -49,7 +50,7 @@ def _fold_one(value):
     return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_udf(texts: pd.Series) -> pd.Series:
     return texts.map(_fold_one, na_action="ignore")
 

@@ -23,13 +23,14 @@ def running_sum(
     out: str,
     *,
     inclusive: bool = True,
-    block: int = DEFAULT_BLOCK,
+    block: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same ``by`` group ordered by ``order``.
 
     ``order`` must be a non-negative integer column, unique within a group.  With
     ``inclusive=False`` a row's own value is left out.
     """
+    block = block or DEFAULT_BLOCK
     value = F.col(value) if isinstance(value, str) else value
     d = df.withColumn("_rs_value", value.cast("long")).withColumn(
         "_rs_block", F.floor(F.col(order) / F.lit(block)).cast("long")
