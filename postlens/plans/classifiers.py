@@ -211,3 +211,23 @@ def classifier_roundtrip(spark: SparkSession, folder: str, model_path: str | Non
         return sinks.materialize(spark, checked, session.job_dir(spark, "roundtrip"))
     finally:
         split.release()
+
+
+def fake_share_by_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author, how many current posts the served classifier scores fake.
+
+    ``user_id, screen_name, n_posts, n_fake, fake_share``; heavy posters of fake posts
+    come first when sorted by ``n_fake``.  Authors are grouped with partial
+    aggregation, so an account posting a large share of all posts costs one row per
+    map task before the shuffle.
+    """
+    model = served_model(spark, folder)
+    posts = read_current_posts(spark, folder, ["id", "text", "user"]).where(F.col("text").isNotNull())
+    scored = classify.score_text(model, posts, ["id", F.col("user")["id"].alias("user_id"),
+                                                F.col("user")["screen_name"].alias("screen_name")])
+    per_author = scored.groupBy("user_id").agg(
+        F.max("screen_name").alias("screen_name"),
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum("label").cast("long").alias("n_fake"),
+    )
+    return per_author.withColumn("fake_share", F.col("n_fake") / F.col("n_posts"))

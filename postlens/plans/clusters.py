@@ -193,3 +193,16 @@ def keyword_story_map(spark: SparkSession, folder: str, keyword: str = "I'm", n:
     )
     sinks.sink_map_layer(spark, markers, f"{out_path}/layer")
     return markers
+
+
+def story_timeline(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Posts per story per creation day, to follow each story over time: ``cluster, day, n``.
+
+    Stories are the k-means clusters of geotagged posts (as ``kmeans_tfidf``); posts
+    whose creation time does not parse are counted under a null day.
+    """
+    work = session.job_dir(spark, "story_timeline")
+    posts = sinks.materialize(spark, read_geotagged_posts(spark, folder, ["created_at"]), f"{work}/posts")
+    _, assigned = kmeans_clusters(spark, posts, k, keep=["id", "created_at"])
+    days = assigned.withColumn("day", F.to_date(created_time(F.col("created_at"))))
+    return days.groupBy("cluster", "day").agg(F.count(F.lit(1)).alias("n"))
