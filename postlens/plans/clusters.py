@@ -12,6 +12,7 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from postlens import session
 from postlens.operators import classify, cluster, stories
@@ -179,19 +180,24 @@ def keyword_story_map(spark: SparkSession, folder: str, keyword: str = "I'm", n:
                       out_path: str | None = None) -> DataFrame:
     """Gather ``n`` geotagged posts, score and cluster them, colour the story matching ``keyword``.
 
-    Returns ``id, lat, lon, label, cluster, color, popup`` and writes the map layer.
+    Returns ``id, lat, lon, label, cluster, color, popup`` and writes the map layer to
+    ``out_path``.  Stages hand over in memory: the gathered, scored posts are cached
+    for the k-means passes, and the returned markers stay cached (``unpersist`` them
+    when done).
     """
     out_path = out_path or session.job_dir(spark, "story_map")
     gathered = read_geotagged_posts(spark, folder).orderBy("id").limit(n)
     scored = classify.score_text(served_model(spark, folder), gathered, ["id", "text", "lon", "lat"])
-    scored = sinks.materialize(spark, scored, f"{out_path}/posts")
-    model = cluster.kmeans_pipeline(k=k).fit(scored)
-    assigned = model.transform(scored).withColumn("cluster", F.col("cluster").cast("int"))
-    markers = stories.keyword_story(spark, assigned, keyword, k)
-    markers = sinks.materialize(
-        spark, markers.select("id", "lat", "lon", "label", "cluster", "color", "popup"), f"{out_path}/markers"
-    )
-    sinks.sink_map_layer(spark, markers, f"{out_path}/layer")
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = cluster.kmeans_pipeline(k=k).fit(scored)
+        assigned = model.transform(scored).withColumn("cluster", F.col("cluster").cast("int"))
+        markers = stories.keyword_story(spark, assigned, keyword, k).select(
+            "id", "lat", "lon", "label", "cluster", "color", "popup"
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        sinks.sink_map_layer(spark, markers, f"{out_path}/layer")
+    finally:
+        scored.unpersist()
     return markers
 
 
