@@ -21,6 +21,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Writing puts a null as an empty unquoted field and an empty string as "".  Reading
+# maps only the unquoted empty field to null (through a marker no field can hold),
+# so empty strings come back as empty strings.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000null\u0000"}
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -59,7 +63,7 @@ def sink_by_label(corpus: DataFrame, path: str) -> None:
 
 def read_by_label(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a dataset written by ``sink_by_label`` with the given flat schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
