@@ -42,34 +42,47 @@ class TextCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return dataset.withColumn(self.getOutputCol(), clean_tokens(text))
 
 
+# Naive Bayes smooths over every bucket of the hashed space, so it sees all 2^18
+# buckets ("hashed").  The other models see only the buckets some training post uses
+# ("features"): a bucket no training post uses gets weight 0 (or is never split on),
+# so dropping it changes no prediction and shrinks every gradient from 2^18 values
+# to the buckets in use.
+FULL_WIDTH_ALGORITHMS = {"naive_bayes"}
+
+
 def hasher(width: int = CLASSIFIER_WIDTH) -> HashingTF:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=width)
+    return HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=width)
 
 
 def featurize(samples: DataFrame, width: int = CLASSIFIER_WIDTH) -> DataFrame:
-    """Hashed token counts of cleaned lines; ``label`` becomes a double for fitting."""
+    """Hashed token counts (``hashed``) of cleaned lines; ``label`` becomes a double."""
     with_tokens = samples.withColumn("tokens", space_tokens(F.col("clean_text")))
     out = hasher(width).transform(with_tokens)
     return out.withColumn("label", F.col("label").cast("double"))
 
 
+def features_col(algorithm: str) -> str:
+    return "hashed" if algorithm in FULL_WIDTH_ALGORITHMS else "features"
+
+
 def estimator(algorithm: str):
     """The estimator of one algorithm with its stated settings."""
+    col = features_col(algorithm)
     if algorithm == "logistic_l2":
         return LogisticRegression(regParam=0.01, elasticNetParam=0.0, fitIntercept=False,
-                                  standardization=False, maxIter=100)
+                                  standardization=False, maxIter=100, featuresCol=col)
     if algorithm == "logistic_lbfgs":
-        return LogisticRegression(regParam=0.0, fitIntercept=False, maxIter=100)
+        return LogisticRegression(regParam=0.0, fitIntercept=False, maxIter=100, featuresCol=col)
     if algorithm == "naive_bayes":
-        return NaiveBayes(smoothing=1.0, modelType="multinomial")
+        return NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol=col)
     if algorithm == "linear_svm":
-        return LinearSVC(regParam=0.01, fitIntercept=False, standardization=False, maxIter=10)
+        return LinearSVC(regParam=0.01, fitIntercept=False, standardization=False, maxIter=10, featuresCol=col)
     if algorithm == "decision_tree":
         from pyspark.ml.classification import DecisionTreeClassifier
-        return DecisionTreeClassifier(maxDepth=5, impurity="gini", seed=1)
+        return DecisionTreeClassifier(maxDepth=5, impurity="gini", seed=1, featuresCol=col)
     if algorithm == "random_forest":
         from pyspark.ml.classification import RandomForestClassifier
-        return RandomForestClassifier(numTrees=16, maxDepth=4, impurity="gini", seed=1)
+        return RandomForestClassifier(numTrees=16, maxDepth=4, impurity="gini", seed=1, featuresCol=col)
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
 
@@ -83,9 +96,15 @@ def predict(model, features: DataFrame, keep: list[str]) -> DataFrame:
     return out.select(*keep, F.col("prediction").cast("int").alias("prediction"))
 
 
-def scoring_model(model, width: int = CLASSIFIER_WIDTH) -> PipelineModel:
-    """A fitted classifier preceded by the cleaner and hasher: raw ``text`` in, ``prediction`` out."""
-    return PipelineModel(stages=[TextCleaner(inputCol="text", outputCol="tokens"), hasher(width), model])
+def scoring_model(model, slicer=None, width: int = CLASSIFIER_WIDTH) -> PipelineModel:
+    """A fitted classifier preceded by the cleaner, the hasher and, for models fitted on
+    the buckets in use, the fitted ``slicer``: raw ``text`` in, ``prediction`` out."""
+    stages = [TextCleaner(inputCol="text", outputCol="tokens"), hasher(width)]
+    if model.getFeaturesCol() == "features":
+        if slicer is None:
+            raise ValueError("a model fitted on the buckets in use needs its slicer")
+        stages.append(slicer)
+    return PipelineModel(stages=[*stages, model])
 
 
 def score_text(model: PipelineModel, posts: DataFrame, keep: list[str], out: str = "label") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.storagelevel import StorageLevel
 
 from postlens import session
 from postlens.operators import classify, corpus
+from postlens.operators.features import ActiveFeatures
 from postlens.plans.corpus import training_corpus
 from postlens.sources import sinks
 from postlens.sources.tables import read_current_posts, table_path
@@ -33,12 +34,20 @@ def split_samples(spark: SparkSession, folder: str, seed: int = 1, out_path: str
 
 
 class Split:
-    """Hashed features of the train and test sides, persisted for repeated fits."""
+    """Hashed features of the train and test sides, persisted for repeated fits.
+
+    ``hashed`` holds all 2^18 buckets; ``features`` only the buckets some training
+    post uses (the fitted ``slicer``).
+    """
 
     def __init__(self, samples: DataFrame):
-        feats = classify.featurize(samples).select("id", "label", "text", "clean_text", "side", "features")
-        self.train = feats.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = feats.where(F.col("side") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+        feats = classify.featurize(samples)
+        train = feats.where(F.col("side") == "train")
+        self.slicer = ActiveFeatures(inputCol="hashed", outputCol="features").fit(train)
+        cols = ["id", "label", "text", "clean_text", "side", "hashed", "features"]
+        self.train = self.slicer.transform(train).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        test = feats.where(F.col("side") == "test")
+        self.test = self.slicer.transform(test).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(self, algorithm: str):
         return classify.fit(algorithm, self.train)
@@ -113,9 +122,9 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "algorithm string, accuracy double, n_test bigint, majority_rate double")
 
 
-def save_scoring_model(model, path: str) -> PipelineModel:
+def save_scoring_model(model, path: str, slicer=None) -> PipelineModel:
     """Store a fitted classifier with its text preparation; returns the stored pipeline."""
-    scoring = classify.scoring_model(model)
+    scoring = classify.scoring_model(model, slicer)
     scoring.write().overwrite().save(path)
     return scoring
 
@@ -129,7 +138,7 @@ def train_and_compare(spark: SparkSession, folder: str, model_path: str) -> Data
     try:
         rows, models = _compare(spark, split)
         n_train = split.train.count()
-        save_scoring_model(models[SERVED_ALGORITHM], model_path)
+        save_scoring_model(models[SERVED_ALGORITHM], model_path, split.slicer)
         mismatches = _reload_disagreements(spark, split, models[SERVED_ALGORITHM], model_path)
         if mismatches:
             raise RuntimeError(f"stored model disagrees with the trained one on {mismatches} rows")
@@ -187,7 +196,7 @@ def served_model(spark: SparkSession, folder: str) -> PipelineModel:
     if not session.path_exists(spark, f"{path}/metadata"):
         split = Split(split_samples(spark, folder))
         try:
-            save_scoring_model(split.fit(SERVED_ALGORITHM), path)
+            save_scoring_model(split.fit(SERVED_ALGORITHM), path, split.slicer)
         finally:
             split.release()
     return PipelineModel.load(path)
@@ -206,7 +215,7 @@ def classifier_roundtrip(spark: SparkSession, folder: str, model_path: str | Non
     split = Split(split_samples(spark, folder))
     try:
         model = split.fit("naive_bayes")
-        save_scoring_model(model, model_path)
+        save_scoring_model(model, model_path, split.slicer)
         checked = _before_after(spark, split, model, model_path)
         return sinks.materialize(spark, checked, session.job_dir(spark, "roundtrip"))
     finally:
