@@ -9,6 +9,7 @@ hold only their non-zero entries (at most k x width values, fixed by the model).
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -100,24 +101,30 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
 
 
 def elbow_curve(spark, posts: DataFrame, ks=range(2, 11), width: int = CLUSTER_WIDTH, seed: int = 1,
-                max_iter: int = 20) -> DataFrame:
+                max_iter: int = 20, parallelism: int = 4) -> DataFrame:
     """Within-cluster squared error per k, features built once for all fits.
 
-    Each k is fitted with the default (k-means||) initialization.  A failed fit gives
-    a null ``wssse`` and its message in ``error``.
+    Each k is fitted with the default (k-means||) initialization; up to
+    ``parallelism`` fits run at once, as independent Spark jobs over the same cached
+    features.  ``wssse`` is recomputed from the final centres.  A failed fit gives a
+    null ``wssse`` and its message in ``error``.
     """
     featurizer = Pipeline(stages=featurizer_stages(width, "tfidf", 0)).fit(posts)
     feats = featurizer.transform(posts).select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
+
+    def one(k: int):
+        try:
+            model = KMeans(k=k, seed=seed, maxIter=max_iter, predictionCol="cluster", solver="row").fit(feats)
+            d = distance_column(spark, model)
+            wssse = model.transform(feats).select(F.sum(d * d).alias("w")).first()["w"]
+            return (int(k), float(wssse or 0.0), None)
+        except Exception as exc:  # a failed k keeps its row
+            return (int(k), None, f"{type(exc).__name__}: {exc}"[:1000])
+
     try:
-        for k in ks:
-            try:
-                model = KMeans(k=k, seed=seed, maxIter=max_iter, predictionCol="cluster", solver="row").fit(feats)
-                d = distance_column(spark, model)
-                wssse = model.transform(feats).select(F.sum(d * d).alias("w")).first()["w"]
-                rows.append((int(k), float(wssse or 0.0), None))
-            except Exception as exc:  # a failed k keeps its row
-                rows.append((int(k), None, f"{type(exc).__name__}: {exc}"[:1000]))
+        feats.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(one, list(ks)))
     finally:
         feats.unpersist()
     return spark.createDataFrame(rows, "k int, wssse double, error string")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -101,14 +102,20 @@ def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     return classify.naive_bayes_vocab(train, test)
 
 
-def _compare(spark: SparkSession, split: Split, algorithms=classify.ALGORITHMS):
-    rows, models = [], {}
-    for algorithm in algorithms:
+def _compare(spark: SparkSession, split: Split, algorithms=classify.ALGORITHMS, parallelism: int = 4):
+    """Fit each algorithm on the cached training side (up to ``parallelism`` at once)
+    and score the test side."""
+
+    def one(algorithm: str):
         model = split.fit(algorithm)
-        models[algorithm] = model
         stats = classify.accuracy(split.predict(model)).first()
-        rows.append((algorithm, stats["accuracy"], stats["n"], stats["majority_rate"]))
         log.info("%s: accuracy %s on %s test rows", algorithm, stats["accuracy"], stats["n"])
+        return algorithm, model, stats
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, list(algorithms)))
+    rows = [(a, st["accuracy"], st["n"], st["majority_rate"]) for a, _, st in results]
+    models = {a: m for a, m, _ in results}
     return rows, models
 
 
