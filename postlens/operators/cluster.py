@@ -45,6 +45,17 @@ def kmeans_pipeline(
     return Pipeline(stages=[*stages, kmeans_estimator(k, seed, max_iter, init)])
 
 
+def cluster_with_pipeline(posts: DataFrame, pipeline: Pipeline | str) -> tuple[PipelineModel, DataFrame]:
+    """Fit a caller's unfitted chain (or one saved at a path) on ``posts`` and apply it.
+
+    Any chain ending in a clusterer works; the saved form lets a tuned chain be reused
+    on new posts without carrying its fitted state.
+    """
+    chain = Pipeline.load(pipeline) if isinstance(pipeline, str) else pipeline
+    model = chain.fit(posts)
+    return model, model.transform(posts)
+
+
 def _centre_table(model) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
     table = {}
     for c, centre in enumerate(model.clusterCenters()):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -79,10 +79,9 @@ def refit_saved_featurizer(spark: SparkSession, folder: str, path: str | None =
     """Save the unfitted tokenize-to-k-means chain, load it and fit it on topical posts."""
     path = path or session.job_dir(spark, "kmeans_chain")
     cluster.kmeans_pipeline(k=8).write().save(path)
-    chain = Pipeline.load(path)
     rows = _topic_rows(spark, folder, f"{path}-rows")
-    model = chain.fit(rows)
-    return model.transform(rows).select("row_no", F.col("cluster").cast("int").alias("cluster"))
+    _, out = cluster.cluster_with_pipeline(rows, path)
+    return out.select("row_no", F.col("cluster").cast("int").alias("cluster"))
 
 
 def cluster_model_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
