@@ -7,7 +7,6 @@ share it without recomputing the hydration and cleaning.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +20,7 @@ from postlens.operators import classify, corpus
 from postlens.operators.features import ActiveFeatures
 from postlens.plans.corpus import training_corpus
 from postlens.sources import sinks
-from postlens.sources.tables import read_current_posts, table_path
+from postlens.sources.tables import read_current_posts
 
 log = logging.getLogger(__name__)
 SERVED_ALGORITHM = "logistic_lbfgs"
@@ -179,22 +178,11 @@ def train_and_compare_classifiers(spark: SparkSession, folder: str, model_path:
     return train_and_compare(spark, folder, model_path or model_dir(spark, folder))
 
 
-def _fingerprint(spark: SparkSession, folder: str, tables=("label_list", "post_archive")) -> str:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [folder]
-    for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, t))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        parts.append(f"{t}:{summary.getLength()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def model_dir(spark: SparkSession, folder: str) -> str:
     """Where the served model trained on ``folder``'s tables is stored."""
-    return session.stable_dir(spark, "models", _fingerprint(spark, folder), SERVED_ALGORITHM)
+    return session.stable_dir(
+        spark, "models", session.tables_fingerprint(spark, folder, ("label_list", "post_archive")), SERVED_ALGORITHM
+    )
 
 
 def served_model(spark: SparkSession, folder: str) -> PipelineModel:

@@ -8,6 +8,7 @@ when the session runs in local mode and no folder is configured.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -77,3 +78,36 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def tables_fingerprint(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
+    """A short key that changes when any of the named tables of ``folder`` changes."""
+    parts = [folder]
+    for t in tables:
+        fs, path = _fs(spark, f"{folder.rstrip('/')}/{t}.parquet")
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        parts.append(f"{t}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> bool:
+    """Move a folder this run wrote (``staged``) to ``final`` unless ``final`` exists.
+
+    Returns True when this run's folder became ``final``.  A folder that lost the
+    race is removed: it was made by this run.
+    """
+    fs, src = _fs(spark, staged)
+    _, dst = _fs(spark, final)
+    if not fs.exists(dst):
+        fs.mkdirs(dst.getParent())
+        if fs.rename(src, dst):
+            return True
+    fs.delete(src, True)
+    return False

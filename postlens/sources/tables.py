@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens import session
+
 POINT = T.StructType(
     [
         T.StructField("type", T.StringType()),
@@ -78,11 +80,34 @@ def current_posts(archive: DataFrame, columns: list[str] | None = None) -> DataF
     return picked.select("id", *[F.col("_latest")[c].alias(c) for c in wanted])
 
 
+# Session setting: "true" (default) keeps one written current archive per archive
+# version and lets every job read it; "false" reduces the archive in each job.
+CURRENT_ARCHIVE_CACHE = "spark.postlens.currentArchive.cache"
+
+
+def current_archive_path(spark: SparkSession, folder: str) -> str:
+    """The written current archive of ``folder``'s ``post_archive`` (keyed by its version)."""
+    key = session.tables_fingerprint(spark, folder, ("post_archive",))
+    return session.stable_dir(spark, "current_archive", key)
+
+
 def read_current_posts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """Read ``post_archive`` and keep the current copy of each post."""
-    cols = list(dict.fromkeys(["id", *(columns or POST_FIELDS), "fetched_at"]))
-    archive = read_table(spark, folder, "post_archive", cols)
-    return current_posts(archive, [c for c in cols if c != "fetched_at"])
+    """The current copy of each post of ``folder``'s ``post_archive`` (``id`` plus ``columns``).
+
+    Reducing the archive is a shuffle of the largest table.  By default it happens
+    once per archive version: the first job writes the current archive under the
+    working folder and every job reads the columns it needs from there.
+    """
+    cols = list(dict.fromkeys(["id", *(columns or POST_FIELDS)]))
+    if spark.conf.get(CURRENT_ARCHIVE_CACHE, "true").lower() != "true":
+        archive = read_table(spark, folder, "post_archive", [*cols, "fetched_at"])
+        return current_posts(archive, cols)
+    path = current_archive_path(spark, folder)
+    if not session.path_exists(spark, f"{path}/_SUCCESS"):
+        staged = session.job_dir(spark, "staging")
+        current_posts(read_table(spark, folder, "post_archive"), POST_FIELDS).write.parquet(staged)
+        session.publish(spark, staged, path)
+    return spark.read.parquet(path).select(*cols)
 
 
 def point_lon(point: Column) -> Column:
