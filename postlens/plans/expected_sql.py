@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return, for tests.
 
 Tables are views named after the tables.  Each constant computes one job's result
 from the raw tables; the tests compare the Spark jobs with them.

@@ -47,7 +47,7 @@ FEED_LINE = T.StructType(
     ]
 )
 
-# The project's two feed subscriptions: (west, south, east, north) in degrees.
+# The two standard feed subscriptions: (west, south, east, north) in degrees.
 WIDE_BOX = (-130.0, -20.0, 100.0, 50.0)
 USA_BOX = (-136.0, 15.0, -45.0, 55.0)
 

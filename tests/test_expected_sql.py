@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Jobs against SQL stating their results, run by DuckDB over the same tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from postlens.plans import corpus, feed, posts
-from postlens.plans import reference_sql as ref
+from postlens.plans import expected_sql as ref
 
 TABLES = ["post_archive", "feed_lines", "label_list", "topic_corpora", "subscriptions"]
 PAIRS = {
@@ -46,7 +46,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     folder, con = tables
     job, sql = PAIRS[name]
     got = sorted(tuple(_norm(x) for x in r) for r in job(spark, folder).collect())
