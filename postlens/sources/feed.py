@@ -24,17 +24,47 @@ KEPT_FIELDS = [
     "id", "text", "label", "created_at", "truncated", "user", "geo",
     "coordinates", "retweet_count", "favorite_count", "lang",
 ]
+# White space JSON allows around a document.
+_JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+
+
+def _as_parsed(schema: T.StructType) -> T.StructType:
+    """The schema to parse with: string fields become variants, so their JSON type can be checked."""
+
+    def conv(dt):
+        if isinstance(dt, T.StringType):
+            return T.VariantType()
+        if isinstance(dt, T.StructType):
+            return T.StructType([T.StructField(f.name, conv(f.dataType)) for f in dt.fields])
+        return dt
+
+    return conv(schema)
+
+
+def _typed(raw, dt):
+    """A parsed value with the declared type: a string only from a JSON string, else null."""
+    if isinstance(dt, T.StringType):
+        return F.when(F.schema_of_variant(raw) == F.lit("STRING"), raw.cast("string"))
+    if isinstance(dt, T.StructType):
+        fields = [_typed(raw[f.name], f.dataType).alias(f.name) for f in dt.fields]
+        return F.when(raw.isNotNull(), F.struct(*fields))
+    return raw
 
 
 def _is_object(value) -> F.Column:
-    return F.substring(F.ltrim(value), 1, 1) == F.lit("{")
+    """The line is one JSON object, optionally padded with JSON white space."""
+    trimmed = F.regexp_replace(value, _JSON_SPACE, "")
+    return trimmed.startswith("{") & trimmed.endswith("}")
 
 
 def with_post(lines: DataFrame, value_col: str = "value", schema: T.StructType = POST) -> DataFrame:
-    """Add a ``post`` struct parsed from the JSON line (null when the line is not an object)."""
+    """Add a ``post`` struct parsed from the JSON line (null when the line is not an object).
+
+    Fields of the wrong JSON type are null: a number is not read as text.
+    """
     value = F.col(value_col)
-    parsed = F.from_json(value, schema)
-    return lines.withColumn("post", F.when(_is_object(value), parsed))
+    parsed = F.from_json(value, _as_parsed(schema))
+    return lines.withColumn("post", F.when(_is_object(value), _typed(parsed, schema)))
 
 
 def post_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -24,6 +24,9 @@ FEED = [
                     "coordinates": {"type": "Point", "coordinates": [-130.0, 50.0]}, "extra": 1})),
     (9, json.dumps({"id": 9, "text": "no point", "coordinates": None, "user": {"id": 3, "screen_name": "x"}})),
     (10, '{"error_like": 1, "id": 10, "text": "x"}'),
+    (11, '{"id": 12, "text": 12}'),
+    (12, '{"id": "13", "text": "typed", "lang": 5}'),
+    (13, '{"id": 14, "text": "trailing"} extra'),
 ]
 
 
@@ -35,7 +38,8 @@ def _lines(spark):
 
 def test_parse_posts_skips_non_posts(spark):
     got = {r["seq"]: r for r in feed.parse_posts(_lines(spark)).collect()}
-    assert sorted(got) == [7, 8, 9, 10]
+    assert sorted(got) == [7, 8, 9, 10, 12]
+    assert got[12]["id"] is None and got[12]["lang"] is None and got[12]["text"] == "typed"
     assert got[7]["text"] == "café \n two" and got[7]["lon"] == -130.0 and got[7]["lat"] == 50.0
     assert got[9]["user_id"] == 3 and got[9]["lon"] is None
 
@@ -49,7 +53,7 @@ def test_geo_messages(spark):
 
 def test_filter_available_and_fields(spark):
     available = sorted(r["seq"] for r in feed.filter_available(_lines(spark)).collect())
-    assert available == [3, 5, 6, 7, 8, 9]
+    assert available == [3, 5, 6, 7, 8, 9, 11, 12]
     fields = feed.project_post_fields(_lines(spark))
     assert fields.columns == ["seq", *feed.KEPT_FIELDS]
     row = fields.where("seq = 5").first()
