@@ -7,7 +7,6 @@ reduction and text preparation on every pass.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,6 @@ from postlens.operators.corpus import union_corpora
 from postlens.sources import sinks
 from postlens.sources.tables import read_geotagged_posts, read_current_posts, read_table
 
-log = logging.getLogger(__name__)
 CREATED_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
