@@ -85,6 +85,7 @@ def test_lda_distributions(spark):
 
 
 def test_dominant_topic_first_max(spark):
+    # Made-up topic mixtures, one with a tie for the largest value.
     df = spark.createDataFrame([([0.4, 0.4, 0.2],), ([0.1, 0.2, 0.7],)], "d array<double>")
     assert [r[0] for r in df.select(cluster.dominant_topic(F.col("d"))).collect()] == [0, 2]
 

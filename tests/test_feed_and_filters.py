@@ -66,6 +66,7 @@ def test_preview_orders_by_id_then_seq(spark):
 
 
 def test_bbox_edges_inclusive(spark):
+    # Made-up points on and just outside the box edges.
     pts = [(1, -130.0, -20.0), (2, 100.0, 50.0), (3, 100.0001, 0.0), (4, None, None), (5, 0.0, 0.0)]
     df = spark.createDataFrame(pts, "id long, lon double, lat double")
     got = sorted(r["id"] for r in filters.filter_bbox(df, WIDE_BOX).collect())
@@ -98,6 +99,7 @@ def test_current_archive_keeps_latest_copy(spark):
 
     from postlens.sources.tables import current_posts
 
+    # Made-up archive rows: two fetches of one post and a post without text.
     rows = [Row(id=1, text="old", fetched_at=1), Row(id=1, text="new", fetched_at=2), Row(id=2, text=None, fetched_at=1)]
     df = spark.createDataFrame(rows).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
     got = {r["id"]: r["text"] for r in current_posts(df, ["id", "text"]).collect()}

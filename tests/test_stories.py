@@ -36,6 +36,7 @@ def test_story_markers(spark):
 
 
 def test_map_layer_round_trip(spark):
+    # Made-up markers with quotes, a newline and non-ASCII text in the popup.
     rows = [(1, 10.5, -3.25, "red", 'say "hi",\nthere ☔ {Cluster:1}'), (2, None, None, "blue", "no point")]
     markers = spark.createDataFrame(rows, "id long, lat double, lon double, color string, popup string")
     path = os.path.join(tempfile.mkdtemp(prefix="layer-"), "layer")
@@ -44,6 +45,7 @@ def test_map_layer_round_trip(spark):
 
 
 def test_story_requests_brute_force(spark):
+    # Made-up posts and keyword requests, including an empty and a null term.
     posts = [(i, t) for i, t in enumerate(["rain rain", "train late", "I’m here", "I'm here", None, "sun", "Rain"])]
     requests = [(1, "rain", 3), (2, "", None), (3, None, 2), (4, "I'm", 2), (5, "zzz", 4), (6, "ain", 2),
                 (7, "rain", 3)]
@@ -69,6 +71,7 @@ def test_story_requests_brute_force(spark):
 def test_many_terms_split_into_passes(spark):
     from postlens.functions.matching import match_terms
 
+    # Made-up texts and terms.
     texts = spark.createDataFrame([(1, "abc def"), (2, "xyz")], "id long, text string")
     terms = spark.createDataFrame([("abc",), ("def",), ("xy",), ("q",), ("bc d",)], "term string")
     one = sorted(tuple(r) for r in match_terms(spark, texts, terms, "id").collect())

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from postlens.functions import text as tx
 from postlens.operators import corpus
 
-# Cleaning cases: raw post text -> cleaned training text (None: the post is dropped).
+# Cleaning cases, made up for the test: raw post text -> cleaned training text
+# (None: the post is dropped).
 CLEAN_CASES = [
     ("RT @bob: Big   News", "big news"),
     ("rt hello world", "world"),
