@@ -105,3 +105,10 @@ def test_saved_chain_refits_identically(spark):
 def test_kmeans_roundtrip_query(spark, sf001):
     rows = clusters.cluster_model_roundtrip(spark, sf001).collect()
     assert rows and all(r["before"] == r["after"] for r in rows)
+
+
+def test_elbow_keeps_a_failed_k(spark):
+    posts = _planted(spark)
+    out = {r["k"]: r for r in cluster.elbow_curve(spark, posts, ks=[1, 3]).collect()}
+    assert out[1]["wssse"] is None and out[1]["error"]
+    assert out[3]["wssse"] is not None and out[3]["error"] is None
