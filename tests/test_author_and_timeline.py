@@ -24,3 +24,22 @@ def test_story_timeline_covers_every_post(spark, sf001):
     rows = clusters.story_timeline(spark, sf001, k=4).collect()
     assert sum(r["n"] for r in rows) == read_geotagged_posts(spark, sf001).count()
     assert {r["cluster"] for r in rows} <= set(range(4))
+
+
+def test_capture_agreement_recounts(spark, sf001):
+    from postlens.operators import classify
+    from postlens.plans import captures
+
+    got = {r["run"]: (r["n_records"], r["n_scored"], r["n_agree"]) for r in
+           captures.capture_agreement(spark, sf001).collect()}
+    records = captures.read_scored_captures(spark, sf001).where(F.col("text").isNotNull())
+    scored = classify.score_text(classifiers.served_model(spark, sf001), records.withColumnRenamed("label", "stored"),
+                                 ["run", "stored"], "label").collect()
+    expected = defaultdict(lambda: [0, 0, 0])
+    for r in scored:
+        e = expected[r["run"]]
+        e[0] += 1
+        if r["stored"] is not None:
+            e[1] += 1
+            e[2] += int(r["stored"] == r["label"])
+    assert got == {k: tuple(v) for k, v in expected.items()}
