@@ -63,3 +63,19 @@ def test_geo_messages(spark, lines):
     got = [tuple(r) for r in feed_jobs.geo_messages(spark, folder).collect()]
     assert sorted(got, key=lambda r: r[0]) == sorted(expected, key=lambda r: r[0])
     assert not any(isinstance(x, float) and math.isnan(x) for r in got for x in r)
+
+
+def test_project_post_fields(spark, lines):
+    folder, rows = lines
+    expected = {}
+    for seq, value in rows:
+        obj = _load(value)
+        if obj is None or any(k.startswith("er") for k in obj):
+            continue
+        label = obj.get("label")
+        expected[seq] = (obj.get("id"), obj.get("text") if isinstance(obj.get("text"), str) else None,
+                         label if isinstance(label, int) and not isinstance(label, bool) else None,
+                         obj.get("lang") if isinstance(obj.get("lang"), str) else None)
+    got = {r["seq"]: (r["id"], r["text"], r["label"], r["lang"]) for r in
+           feed_jobs.project_post_fields(spark, folder).collect()}
+    assert got == expected

@@ -70,3 +70,23 @@ def test_clean_corpus(spark, folder):
         expected[i] = " ".join(toks)
     got = {r["id"]: r["clean_text"] for r in post_jobs.clean_corpus(spark, folder).collect()}
     assert got == expected
+
+
+def test_value_jobs(spark, folder):
+    texts = {r["id"]: r["text"] for r in post_jobs._texts(spark, folder).collect()}
+    for job, rule in [(post_jobs.ascii_fold, fold), (post_jobs.reduce_lengthening, reduce_runs),
+                      (post_jobs.normalize_text, normalize)]:
+        got = {r["id"]: r["value"] for r in job(spark, folder).collect()}
+        assert got == {i: rule(t) for i, t in texts.items()}, job.__name__
+
+
+def test_strip_retweet_and_stages(spark, folder):
+    texts = {r["id"]: r["text"] for r in post_jobs._texts(spark, folder).collect()}
+    got = {r["id"]: r["tokens"] for r in post_jobs.strip_retweet(spark, folder).collect()}
+    for i, t in texts.items():
+        toks = social_tokens(t)
+        assert got[i] == (toks[2:] if toks and toks[0] == "rt" else toks)
+    for r in post_jobs.clean_corpus_stages(spark, folder).collect():
+        assert r["normalized"] == normalize(texts[r["id"]])
+        assert r["folded"] == fold(r["normalized"])
+        assert r["kept"] == (len(r["tokens"]) > 0)
