@@ -41,7 +41,7 @@ def work_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="postlens-")
     spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
