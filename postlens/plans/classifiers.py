@@ -24,6 +24,8 @@ from postlens.sources.tables import read_current_posts
 
 log = logging.getLogger(__name__)
 SERVED_ALGORITHM = "logistic_lbfgs"
+# Version of the stored served model's layout; a new layout trains a new model.
+SERVED_MODEL_FORMAT = "v3"
 
 
 def split_samples(spark: SparkSession, folder: str, seed: int = 1, out_path: str | None = None) -> DataFrame:
@@ -180,9 +182,8 @@ def train_and_compare_classifiers(spark: SparkSession, folder: str, model_path:
 
 def model_dir(spark: SparkSession, folder: str) -> str:
     """Where the served model trained on ``folder``'s tables is stored."""
-    return session.stable_dir(
-        spark, "models", session.tables_fingerprint(spark, folder, ("label_list", "post_archive")), SERVED_ALGORITHM
-    )
+    key = session.tables_fingerprint(spark, folder, ("label_list", "post_archive"))
+    return session.stable_dir(spark, "models", SERVED_MODEL_FORMAT, key, SERVED_ALGORITHM)
 
 
 def served_model(spark: SparkSession, folder: str) -> PipelineModel:

@@ -83,12 +83,14 @@ def current_posts(archive: DataFrame, columns: list[str] | None = None) -> DataF
 # Session setting: "true" (default) keeps one written current archive per archive
 # version and lets every job read it; "false" reduces the archive in each job.
 CURRENT_ARCHIVE_CACHE = "spark.postlens.currentArchive.cache"
+# Version of the written current archive's layout.
+CURRENT_ARCHIVE_FORMAT = "v2"
 
 
 def current_archive_path(spark: SparkSession, folder: str) -> str:
     """The written current archive of ``folder``'s ``post_archive`` (keyed by its version)."""
     key = session.tables_fingerprint(spark, folder, ("post_archive",))
-    return session.stable_dir(spark, "current_archive", key)
+    return session.stable_dir(spark, "current_archive", CURRENT_ARCHIVE_FORMAT, key)
 
 
 def read_current_posts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
