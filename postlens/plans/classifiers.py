@@ -176,8 +176,17 @@ def _reload_disagreements(spark: SparkSession, split: Split, model, model_path:
 
 
 def train_and_compare_classifiers(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """From label list to compared classifiers; the served logistic model is stored."""
-    return train_and_compare(spark, folder, model_path or model_dir(spark, folder))
+    """From label list to compared classifiers; the served logistic model is stored.
+
+    By default the model goes where ``served_model`` finds it (moved into place once
+    written, unless a model for these tables is already there).
+    """
+    if model_path is not None:
+        return train_and_compare(spark, folder, model_path)
+    staged = session.job_dir(spark, "staging")
+    out = train_and_compare(spark, folder, staged)
+    session.publish(spark, staged, model_dir(spark, folder))
+    return out
 
 
 def model_dir(spark: SparkSession, folder: str) -> str:
@@ -187,14 +196,20 @@ def model_dir(spark: SparkSession, folder: str) -> str:
 
 
 def served_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The stored served classifier for these tables; trained and stored on first use."""
+    """The stored served classifier for these tables; trained and stored on first use.
+
+    A new model is written to a folder of its own and then moved into place, so
+    concurrent first uses never see a half-written model.
+    """
     path = model_dir(spark, folder)
     if not session.path_exists(spark, f"{path}/metadata"):
         split = Split(split_samples(spark, folder))
+        staged = session.job_dir(spark, "staging")
         try:
-            save_scoring_model(split.fit(SERVED_ALGORITHM), path, split.slicer)
+            save_scoring_model(split.fit(SERVED_ALGORITHM), staged, split.slicer)
         finally:
             split.release()
+        session.publish(spark, staged, path)
     return PipelineModel.load(path)
 
 
