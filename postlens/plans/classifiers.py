@@ -65,9 +65,12 @@ class Split:
 
 def _test_predictions(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
     split = Split(split_samples(spark, folder))
-    model = split.fit(algorithm)
-    path = session.job_dir(spark, "predictions", algorithm)
-    return sinks.materialize(spark, split.predict(model), path)
+    try:
+        model = split.fit(algorithm)
+        path = session.job_dir(spark, "predictions", algorithm)
+        return sinks.materialize(spark, split.predict(model), path)
+    finally:
+        split.release()
 
 
 def logistic_l2(spark: SparkSession, folder: str) -> DataFrame:
