@@ -136,7 +136,7 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
 def save_scoring_model(model, path: str, slicer=None) -> PipelineModel:
     """Store a fitted classifier with its text preparation; returns the stored pipeline."""
     scoring = classify.scoring_model(model, slicer)
-    scoring.write().overwrite().save(path)
+    scoring.write().save(path)
     return scoring
 
 
