@@ -22,25 +22,32 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared working folder of this session.
 
-    Reads ``spark.checkpoint.dir``.  When it is unset and the session runs in local
-    mode, a fresh folder is made and registered as the session's checkpoint folder.
-    On a cluster an unset folder is an error: executors would not share it.
+    Reads ``spark.checkpoint.dir``, then the context's checkpoint folder.  When neither
+    is set and the session runs in local mode, a fresh folder is made and becomes the
+    context's checkpoint folder.  On a cluster an unset folder is an error: executors
+    would not share a machine-local one.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_WORK:
+        return _LOCAL_WORK[sc.applicationId]
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder on shared storage before running postlens jobs"
         )
     folder = tempfile.mkdtemp(prefix="postlens-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
+    _LOCAL_WORK[sc.applicationId] = folder
     return folder
 
 

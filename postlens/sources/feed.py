@@ -24,36 +24,35 @@ KEPT_FIELDS = [
     "id", "text", "label", "created_at", "truncated", "user", "geo",
     "coordinates", "retweet_count", "favorite_count", "lang",
 ]
-# White space JSON allows around a document.
-_JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+# The white space JSON allows around a document.
+_JSON_SPACE = " \t\n\r"
 
 
 def _as_parsed(schema: T.StructType) -> T.StructType:
-    """The schema to parse with: string fields become variants, so their JSON type can be checked."""
+    """The schema to parse with: top-level string fields become variants, so their JSON
+    type can be checked (nested strings are read as Spark reads them)."""
+    fields = [
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+        for f in schema.fields
+    ]
+    return T.StructType(fields)
 
-    def conv(dt):
-        if isinstance(dt, T.StringType):
-            return T.VariantType()
-        if isinstance(dt, T.StructType):
-            return T.StructType([T.StructField(f.name, conv(f.dataType)) for f in dt.fields])
-        return dt
 
-    return conv(schema)
+def _typed(raw, schema: T.StructType):
+    """The parsed object with the declared types: a string only from a JSON string."""
 
+    def field(f):
+        value = raw[f.name]
+        if isinstance(f.dataType, T.StringType):
+            value = F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
+        return value.alias(f.name)
 
-def _typed(raw, dt):
-    """A parsed value with the declared type: a string only from a JSON string, else null."""
-    if isinstance(dt, T.StringType):
-        return F.when(F.schema_of_variant(raw) == F.lit("STRING"), raw.cast("string"))
-    if isinstance(dt, T.StructType):
-        fields = [_typed(raw[f.name], f.dataType).alias(f.name) for f in dt.fields]
-        return F.when(raw.isNotNull(), F.struct(*fields))
-    return raw
+    return F.when(raw.isNotNull(), F.struct(*[field(f) for f in schema.fields]))
 
 
 def _is_object(value) -> F.Column:
-    """The line is one JSON object, optionally padded with JSON white space."""
-    trimmed = F.regexp_replace(value, _JSON_SPACE, "")
+    """The line is shaped as one JSON object, optionally padded with JSON white space."""
+    trimmed = F.trim(value, F.lit(_JSON_SPACE))
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
@@ -63,8 +62,9 @@ def with_post(lines: DataFrame, value_col: str = "value", schema: T.StructType =
     Fields of the wrong JSON type are null: a number is not read as text.
     """
     value = F.col(value_col)
-    parsed = F.from_json(value, _as_parsed(schema))
-    return lines.withColumn("post", F.when(_is_object(value), _typed(parsed, schema)))
+    # Parsed in its own projection: the typed fields below read it many times.
+    raw = lines.withColumn("_raw_post", F.when(_is_object(value), F.from_json(value, _as_parsed(schema))))
+    return raw.withColumn("post", _typed(F.col("_raw_post"), schema)).drop("_raw_post")
 
 
 def post_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

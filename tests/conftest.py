@@ -23,7 +23,6 @@ def sf0001(data_dir):
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="postlens-tests-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("postlens-tests")
@@ -31,10 +30,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        folder = tempfile.mkdtemp(prefix="postlens-tests-")
+        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
