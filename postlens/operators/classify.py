@@ -10,6 +10,8 @@ the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
@@ -142,23 +144,21 @@ def naive_bayes_vocab(train: DataFrame, test: DataFrame) -> DataFrame:
         F.sum((F.col("label") == 0).cast("long")).alias("n0"),
         F.sum((F.col("label") == 1).cast("long")).alias("n1"),
     )
+    # Class sizes, occurrence totals and the vocabulary size are three numbers; they
+    # are computed once and enter the weights as constants.
     totals = train.agg(
         F.sum((F.col("label") == 0).cast("long")).alias("rows0"),
         F.sum((F.col("label") == 1).cast("long")).alias("rows1"),
-    )
+    ).first()
     occ = term_counts.agg(
-        F.coalesce(F.sum("n0"), F.lit(0)).alias("occ0"),
-        F.coalesce(F.sum("n1"), F.lit(0)).alias("occ1"),
-        F.count(F.lit(1)).alias("vocab"),
-    )
-    # Class totals are single-row aggregates; they enter as scalar subqueries.
-    rows0 = F.coalesce(totals.select("rows0").scalar(), F.lit(0))
-    rows1 = F.coalesce(totals.select("rows1").scalar(), F.lit(0))
-    occ0, occ1, vocab = occ.select("occ0").scalar(), occ.select("occ1").scalar(), occ.select("vocab").scalar()
+        F.sum("n0").alias("occ0"), F.sum("n1").alias("occ1"), F.count(F.lit(1)).alias("vocab")
+    ).first()
+    rows0, rows1 = totals["rows0"] or 0, totals["rows1"] or 0
+    occ0, occ1, vocab = occ["occ0"] or 0, occ["occ1"] or 0, occ["vocab"]
     weights = term_counts.select(
         "term",
-        (F.log(F.col("n0") + 1) - F.log(occ0 + vocab)).alias("w0"),
-        (F.log(F.col("n1") + 1) - F.log(occ1 + vocab)).alias("w1"),
+        (F.log(F.col("n0") + 1) - F.lit(math.log(occ0 + vocab) if vocab else 0.0)).alias("w0"),
+        (F.log(F.col("n1") + 1) - F.lit(math.log(occ1 + vocab) if vocab else 0.0)).alias("w1"),
     )
     # The score depends on the text alone: score each distinct text once.
     texts = test.select("clean_text").distinct()
@@ -166,8 +166,8 @@ def naive_bayes_vocab(train: DataFrame, test: DataFrame) -> DataFrame:
     sums = text_terms.join(weights, "term").groupBy("clean_text").agg(
         F.sum("w0").alias("s0"), F.sum("w1").alias("s1")
     )
-    prior0 = F.log(rows0 + 1) - F.log(rows0 + rows1 + 2)
-    prior1 = F.log(rows1 + 1) - F.log(rows0 + rows1 + 2)
+    prior0 = F.lit(math.log(rows0 + 1) - math.log(rows0 + rows1 + 2))
+    prior1 = F.lit(math.log(rows1 + 1) - math.log(rows0 + rows1 + 2))
     scored = test.join(sums, "clean_text", "left")
     s0 = prior0 + F.coalesce(F.col("s0"), F.lit(0.0))
     s1 = prior1 + F.coalesce(F.col("s1"), F.lit(0.0))
