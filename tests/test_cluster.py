@@ -112,3 +112,31 @@ def test_elbow_keeps_a_failed_k(spark):
     out = {r["k"]: r for r in cluster.elbow_curve(spark, posts, ks=[1, 3]).collect()}
     assert out[1]["wssse"] is None and out[1]["error"]
     assert out[3]["wssse"] is not None and out[3]["error"] is None
+
+
+def test_gmm_probabilities(spark, sf001):
+    rows = clusters.gmm_clusters(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert abs(sum(r["probability"]) - 1.0) < 1e-6
+        assert r["cluster"] == int(np.argmax(r["probability"]))
+
+
+def test_described_topics(spark, sf001):
+    rows = clusters.describe_topics(spark, sf001).collect()
+    by_topic = {}
+    for r in rows:
+        by_topic.setdefault(r["topic"], []).append(r)
+    assert set(by_topic) == set(range(8))
+    for topic_rows in by_topic.values():
+        topic_rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in topic_rows] == list(range(1, 11))
+        weights = [r["weight"] for r in topic_rows]
+        assert all(0 < w <= 1 for w in weights) and weights == sorted(weights, reverse=True)
+        assert len({r["term"] for r in topic_rows}) == 10 and sum(weights) <= 1 + 1e-9
+
+
+def test_sort_by_topics_order(spark, sf001):
+    rows = clusters.sort_by_topics(spark, sf001).collect()
+    keys = [(r["topic_distribution"], r["row_no"]) for r in rows]
+    assert keys == sorted(keys)
