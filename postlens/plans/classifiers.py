@@ -28,11 +28,20 @@ SERVED_ALGORITHM = "logistic_lbfgs"
 SERVED_MODEL_FORMAT = "v3"
 
 
-def split_samples(spark: SparkSession, folder: str, seed: int = 1, out_path: str | None = None) -> DataFrame:
-    """The training corpus with its ``side``, written once and read back."""
-    out_path = out_path or session.job_dir(spark, "samples")
-    samples = corpus.train_test_split(training_corpus(spark, folder), seed)
-    return sinks.materialize(spark, samples, out_path)
+SAMPLES_FORMAT = "v1"
+
+
+def split_samples(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+    """The training corpus with its ``side``: hydrated, cleaned and split once per
+    version of the label list and archive, written under the working folder and read
+    back by every classifier job."""
+    key = session.tables_fingerprint(spark, folder, ("label_list", "post_archive"))
+    path = session.stable_dir(spark, "samples", SAMPLES_FORMAT, key, f"seed={seed}")
+    if not session.path_exists(spark, f"{path}/_SUCCESS"):
+        staged = session.job_dir(spark, "staging")
+        corpus.train_test_split(training_corpus(spark, folder), seed).write.parquet(staged)
+        session.publish(spark, staged, path)
+    return spark.read.parquet(path)
 
 
 class Split:
