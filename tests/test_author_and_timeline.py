@@ -43,3 +43,20 @@ def test_capture_agreement_recounts(spark, sf001):
             e[1] += 1
             e[2] += int(r["stored"] == r["label"])
     assert got == {k: tuple(v) for k, v in expected.items()}
+
+
+def test_genuine_recent_stories_window(spark, sf001):
+    from postlens.plans import clusters as cluster_jobs
+
+    created = read_current_posts(spark, sf001, ["id", "text", "created_at"]).select(
+        cluster_jobs.created_time(F.col("created_at")).alias("c")
+    )
+    end = created.agg(F.max("c")).first()[0]
+    rows = cluster_jobs.genuine_recent_stories(spark, sf001, end=end, k=4).collect()
+    assert rows
+    assert len({r["id"] for r in rows}) == len(rows)
+    scored = {r["id"]: r["label"] for r in classifiers.score_posts(spark, sf001).collect()}
+    for r in rows:
+        assert 0 <= (end - r["created"]).total_seconds() <= 24 * 3600
+        assert scored[r["id"]] == 0
+        assert 0 <= r["cluster"] < 4
