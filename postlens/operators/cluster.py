@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
-from pyspark.ml.feature import IDF, PCA, CountVectorizer, HashingTF
+from pyspark.ml.feature import IDF, PCA, CountVectorizer, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +39,18 @@ def kmeans_pipeline(
     max_iter: int = 10,
     init: str = "random",
     input_col: str = "text",
+    normalize: bool = False,
 ) -> Pipeline:
-    """Unfitted chain: whitespace tokens, stop words, hashed counts, (idf,) k-means."""
+    """Unfitted chain: whitespace tokens, stop words, hashed counts, (idf,) k-means.
+
+    ``init="k-means||"`` uses Spark's default initialization.  ``normalize`` scales
+    each post's vector to unit length first, so long posts do not dominate and
+    Euclidean k-means behaves like clustering by cosine similarity.
+    """
     stages = featurizer_stages(width, weighting, 0, input_col)
+    if normalize:
+        stages[-1].set(stages[-1].outputCol, "unnormalized")
+        stages.append(Normalizer(p=2.0, inputCol="unnormalized", outputCol="features"))
     return Pipeline(stages=[*stages, kmeans_estimator(k, seed, max_iter, init)])
 
 

@@ -140,3 +140,12 @@ def test_sort_by_topics_order(spark, sf001):
     rows = clusters.sort_by_topics(spark, sf001).collect()
     keys = [(r["topic_distribution"], r["row_no"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_normalized_kmeans_recovers_planted_topics(spark):
+    posts = _planted(spark).withColumnRenamed("row_no", "id")
+    model = cluster.kmeans_pipeline(k=3, init="k-means||", normalize=True).fit(posts)
+    out = model.transform(posts)
+    assert all(r["n"] == 1 for r in out.groupBy("corpus").agg(F.countDistinct("cluster").alias("n")).collect())
+    norms = [float(np.linalg.norm(r["features"].toArray())) for r in out.select("features").collect()]
+    assert all(abs(n - 1.0) < 1e-9 for n in norms)
