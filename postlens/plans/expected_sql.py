@@ -133,3 +133,43 @@ WITH parsed AS (SELECT seq, try_cast(value AS JSON) AS j FROM feed_lines)
 SELECT seq FROM parsed
 WHERE json_type(j) = 'OBJECT' AND NOT list_bool_or([starts_with(k, 'er') FOR k IN json_keys(j)])
 """
+
+_FEED_POSTS = """
+WITH parsed AS (
+    SELECT seq, received_at, try_cast(value AS JSON) AS j FROM feed_lines
+), posts AS (
+    SELECT seq, received_at, j FROM parsed
+    WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.text') = 'VARCHAR'
+), typed AS (
+    SELECT seq, received_at,
+        CASE WHEN json_type(j, '$.id') IN ('UBIGINT', 'BIGINT') THEN CAST(j->>'$.id' AS BIGINT) END AS id,
+        j->>'$.text' AS text,
+        CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN j->>'$.lang' END AS lang,
+        CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN j->>'$.created_at' END AS created_at,
+        CASE WHEN json_type(j, '$.user.id') IN ('UBIGINT', 'BIGINT') THEN CAST(j->>'$.user.id' AS BIGINT) END
+            AS user_id,
+        json_type(j, '$.coordinates') AS coordinates_type,
+        CASE WHEN json_type(j, '$.coordinates.coordinates') = 'ARRAY'
+                  AND json_array_length(j, '$.coordinates.coordinates') = 2
+                  AND json_type(j, '$.coordinates.coordinates[0]') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                  AND json_type(j, '$.coordinates.coordinates[1]') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+             THEN true ELSE false END AS has_point,
+        CAST(j->>'$.coordinates.coordinates[0]' AS DOUBLE) AS lon_value,
+        CAST(j->>'$.coordinates.coordinates[1]' AS DOUBLE) AS lat_value
+    FROM posts
+)
+"""
+
+FEED_POST_IDS_SQL = _FEED_POSTS + "SELECT seq, id, text FROM typed"
+
+FEED_POSTS_SQL = _FEED_POSTS + """
+SELECT seq, CAST(received_at AS TIMESTAMP) AS received_at, id, text, lang, created_at, user_id,
+       CASE WHEN has_point THEN lon_value END AS lon, CASE WHEN has_point THEN lat_value END AS lat
+FROM typed
+"""
+
+GEO_MESSAGES_SQL = _FEED_POSTS + """
+SELECT seq, text, CASE WHEN has_point THEN lon_value END AS lon, CASE WHEN has_point THEN lat_value END AS lat
+FROM typed
+WHERE coordinates_type IS NOT NULL AND coordinates_type <> 'NULL'
+"""

@@ -25,6 +25,9 @@ PAIRS = {
     "normalize_text": (posts.normalize_text, ref.NORMALIZED_TEXT_SQL),
     "preview_posts": (feed.preview_posts, ref.FIRST_FEED_POSTS_SQL),
     "filter_available": (feed.filter_available, ref.AVAILABLE_RESPONSES_SQL),
+    "scan_json_posts": (feed.scan_json_posts, ref.FEED_POST_IDS_SQL),
+    "parse_posts": (feed.parse_posts, ref.FEED_POSTS_SQL),
+    "geo_messages": (feed.geo_messages, ref.GEO_MESSAGES_SQL),
 }
 
 
