@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from postlens import session
+from postlens.functions.dates import created_time
 from postlens.operators import classify, cluster, stories
 from postlens.operators.features import TOPIC_WIDTH
 from postlens.plans.classifiers import served_model
@@ -22,7 +23,6 @@ from postlens.operators.corpus import union_corpora
 from postlens.sources import sinks
 from postlens.sources.tables import read_geotagged_posts, read_current_posts, read_table
 
-CREATED_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def _geo_posts(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
@@ -148,12 +148,6 @@ def topic_corpora_kmeans(spark: SparkSession, folder: str, names: list[str] | No
     return sinks.materialize(spark, out, f"{path}/results")
 
 
-def created_time(created_at) -> F.Column:
-    """Parse ``EEE MMM dd HH:mm:ss Z yyyy``; the weekday is checked for shape and cut off."""
-    ok = created_at.rlike(r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} ")
-    return F.when(ok, F.try_to_timestamp(F.substring(created_at, 5, 1 << 16), F.lit(CREATED_FORMAT)))
-
-
 def genuine_recent_stories(spark: SparkSession, folder: str, end=None, k: int = 8) -> DataFrame:
     """Stories among posts judged genuine from the 24 hours before ``end``: ``id, created, cluster``.
 

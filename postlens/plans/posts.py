@@ -6,10 +6,11 @@ works on the current archive (the latest copy of each post) and returns a DataFr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
+from postlens.functions.dates import created_time
 from postlens.operators import corpus, features, filters
 from postlens.sources.tables import WIDE_BOX, read_current_posts, read_table, with_point
 
@@ -114,3 +115,36 @@ def subscription_matches(spark: SparkSession, folder: str) -> DataFrame:
     posts = with_point(read_current_posts(spark, folder, ["id", "lang", "text", "coordinates"]))
     subs = read_table(spark, folder, "subscriptions")
     return filters.subscription_matches(subs, posts)
+
+
+def hashtag_trends(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The most used hashtags per creation day: ``day, rank, hashtag, n_posts``.
+
+    Hashtags are the ``#`` tokens of the social tokenizer (lower case); a post counts
+    once per hashtag.  Per day the ``top`` hashtags by posts are ranked, ties by name.
+    Counting aggregates partially before its shuffle, and each day's ranking sorts
+    only that day's distinct hashtags.
+    """
+    posts = read_current_posts(spark, folder, ["id", "text", "created_at"]).where(F.col("text").isNotNull())
+    tags = posts.select(
+        F.to_date(created_time(F.col("created_at"))).alias("day"),
+        F.explode(F.array_distinct(F.filter(tx.social_tokens(F.col("text")), lambda t: t.startswith("#"))))
+        .alias("hashtag"),
+    )
+    counts = tags.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
+    ranked = counts.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("n_posts"), "hashtag"))
+    )
+    return ranked.where(F.col("rank") <= top).select("day", F.col("rank").cast("int"), "hashtag", "n_posts")
+
+
+def post_density(spark: SparkSession, folder: str, cell: float = 1.0) -> DataFrame:
+    """Geotagged posts per grid cell of ``cell`` degrees, for a density layer of the map.
+
+    ``west, south`` (the cell's south-west corner) and ``n_posts``.
+    """
+    posts = with_point(read_current_posts(spark, folder, ["id", "coordinates"])).where(F.col("lon").isNotNull())
+    cells = posts.select(
+        (F.floor(F.col("lon") / cell) * cell).alias("west"), (F.floor(F.col("lat") / cell) * cell).alias("south")
+    )
+    return cells.groupBy("west", "south").agg(F.count(F.lit(1)).alias("n_posts"))
