@@ -164,8 +164,13 @@ def normalized_distribution(vec_col: str, k: int) -> Column:
 
 
 def lda_pipeline(k: int = 8, width: int = TOPIC_WIDTH, min_doc_freq: int = 5, seed: int = 1,
-                 max_iter: int = 20, vocabulary: bool = False, input_col: str = "text") -> Pipeline:
-    """Whitespace tokens, stop words, counts (hashed, or a vocabulary), idf, EM LDA."""
+                 max_iter: int = 20, vocabulary: bool = False, input_col: str = "text",
+                 optimizer: str = "em") -> Pipeline:
+    """Whitespace tokens, stop words, counts (hashed, or a vocabulary), idf, LDA.
+
+    ``optimizer="em"`` keeps per-term state in a graph; ``"online"`` samples
+    mini-batches of posts and scales to much larger corpora at some cost in fit.
+    """
     counts = (
         CountVectorizer(inputCol="filtered", outputCol="tf", vocabSize=width)
         if vocabulary
@@ -177,7 +182,7 @@ def lda_pipeline(k: int = 8, width: int = TOPIC_WIDTH, min_doc_freq: int = 5, se
             stop_word_remover("tokens", "filtered"),
             counts,
             IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
-            LDA(k=k, seed=seed, maxIter=max_iter, optimizer="em", featuresCol="features",
+            LDA(k=k, seed=seed, maxIter=max_iter, optimizer=optimizer, featuresCol="features",
                 topicDistributionCol="topic_vector"),
         ]
     )

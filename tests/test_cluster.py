@@ -149,3 +149,10 @@ def test_normalized_kmeans_recovers_planted_topics(spark):
     assert all(r["n"] == 1 for r in out.groupBy("corpus").agg(F.countDistinct("cluster").alias("n")).collect())
     norms = [float(np.linalg.norm(r["features"].toArray())) for r in out.select("features").collect()]
     assert all(abs(n - 1.0) < 1e-9 for n in norms)
+
+
+def test_online_lda_distributions(spark):
+    posts = _planted(spark)
+    model = cluster.lda_pipeline(k=3, width=1 << 10, min_doc_freq=0, max_iter=5, optimizer="online").fit(posts)
+    for r in cluster.topics(model, posts, ["row_no"], 3).collect():
+        assert abs(sum(r["topic_distribution"]) - 1.0) < 1e-6
