@@ -132,6 +132,27 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def fake_class_quality(predictions: DataFrame) -> DataFrame:
+    """One row on the fake class (label 1): ``tp, fp, fn, tn, precision, recall, f1``.
+
+    Rates whose denominator is zero are null.
+    """
+    pred, label = F.col("prediction"), F.col("label")
+    agg = predictions.agg(
+        F.sum(((pred == 1) & (label == 1)).cast("long")).alias("tp"),
+        F.sum(((pred == 1) & (label == 0)).cast("long")).alias("fp"),
+        F.sum(((pred == 0) & (label == 1)).cast("long")).alias("fn"),
+        F.sum(((pred == 0) & (label == 0)).cast("long")).alias("tn"),
+    ).select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("tp", "fp", "fn", "tn")])
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    precision = F.when(tp + fp > 0, tp / (tp + fp))
+    recall = F.when(tp + fn > 0, tp / (tp + fn))
+    return agg.select(
+        "tp", "fp", "fn", "tn", precision.alias("precision"), recall.alias("recall"),
+        F.when(2 * tp + fp + fn > 0, 2 * tp / (2 * tp + fp + fn)).alias("f1"),
+    )
+
+
 def naive_bayes_vocab(train: DataFrame, test: DataFrame) -> DataFrame:
     """Multinomial naive Bayes, smoothing 1, one feature per distinct training token.
 

@@ -142,6 +142,38 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "algorithm string, accuracy double, n_test bigint, majority_rate double")
 
 
+def classifier_report(spark: SparkSession, folder: str, parallelism: int = 4) -> DataFrame:
+    """How well each classifier finds fake posts on the hold-out side.
+
+    ``algorithm, n_test, accuracy, precision, recall, f1, tp, fp, fn, tn`` for the four
+    compared algorithms plus the two tree models.  With fake posts a minority,
+    precision and recall on the fake class say more than accuracy does.
+    """
+    algorithms = [*classify.ALGORITHMS, "decision_tree", "random_forest"]
+    split = Split(split_samples(spark, folder))
+
+    def one(algorithm: str):
+        predictions = split.predict(split.fit(algorithm)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            acc = classify.accuracy(predictions).first()
+            q = classify.fake_class_quality(predictions).first()
+        finally:
+            predictions.unpersist()
+        return (algorithm, acc["n"], acc["accuracy"], q["precision"], q["recall"], q["f1"],
+                q["tp"], q["fp"], q["fn"], q["tn"])
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(one, algorithms))
+    finally:
+        split.release()
+    return spark.createDataFrame(
+        rows,
+        "algorithm string, n_test bigint, accuracy double, precision double, recall double, f1 double, "
+        "tp bigint, fp bigint, fn bigint, tn bigint",
+    )
+
+
 def save_scoring_model(model, path: str, slicer=None) -> PipelineModel:
     """Store a fitted classifier with its text preparation; returns the stored pipeline."""
     scoring = classify.scoring_model(model, slicer)
