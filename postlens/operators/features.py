@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark import keyword_only
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VectorSlicer
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -84,6 +85,36 @@ class ActiveFeatures(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable
         return VectorSlicer(inputCol=self.getInputCol(), outputCol=self.getOutputCol(), indices=used)
 
 
+class CompactIDF(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """IDF weighting that keeps only the buckets whose weight can be non-zero.
+
+    One pass over the counts gives the document frequencies; a bucket no post uses,
+    or whose idf is 0, is zero in every weighted vector, so dropping it changes no
+    distance (see ``ActiveFeatures``) and needs no second pass.  The fitted stage is
+    the ``IDFModel`` (output ``weighted``) followed by a ``VectorSlicer``.
+    """
+
+    minDocFreq = Param(Params._dummy(), "minDocFreq", "idf is 0 below this document frequency",
+                       typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, inputCol: str = "tf", outputCol: str = "features", minDocFreq: int = 0):
+        super().__init__()
+        self._setDefault(minDocFreq=0)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset):
+        idf = IDF(inputCol=self.getInputCol(), outputCol="weighted",
+                  minDocFreq=self.getOrDefault(self.minDocFreq)).fit(dataset)
+        weights = idf.idf.toArray()
+        used = np.flatnonzero(weights != 0.0)
+        if idf.numDocs > 0:
+            used = used[np.asarray(idf.docFreq, dtype=np.int64)[used] > 0]
+        indices = used.tolist() or [0]
+        slicer = VectorSlicer(inputCol="weighted", outputCol=self.getOutputCol(), indices=indices)
+        return PipelineModel(stages=[idf, slicer])
+
+
 def featurizer_stages(
     width: int = CLUSTER_WIDTH,
     weighting: str = "tfidf",
@@ -105,12 +136,12 @@ def featurizer_stages(
         stop_word_remover("tokens", "filtered"),
         HashingTF(inputCol="filtered", outputCol=counts_out, numFeatures=width),
     ]
-    last = counts_out
-    if weighted:
-        last = "weighted" if compact else "features"
-        stages.append(IDF(inputCol="tf", outputCol=last, minDocFreq=min_doc_freq))
-    if compact:
-        stages.append(ActiveFeatures(inputCol=last, outputCol="features"))
+    if weighted and compact:
+        stages.append(CompactIDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq))
+    elif weighted:
+        stages.append(IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq))
+    elif compact:
+        stages.append(ActiveFeatures(inputCol="tf", outputCol="features"))
     return stages
 
 
