@@ -27,3 +27,20 @@ def test_label_filter_is_pushed_to_the_scan(spark, sf001):
     plan = _plan(corpus.hydrate_labels(spark, sf001))
     assert "PushedFilters: [In(label, [0,1]), IsNotNull(id)]" in plan
     assert "LeftSemi" in plan
+
+
+def test_subscriptions_need_no_join(spark, sf001):
+    plan = _plan(posts.subscription_matches(spark, sf001))
+    assert "Join" not in plan and "Generate" in plan
+
+
+def test_daily_top_hashtags_limit_before_the_shuffle(spark, sf001):
+    plan = _plan(posts.hashtag_trends(spark, sf001))
+    assert "WindowGroupLimit" in plan and "partial_count" in plan
+
+
+def test_current_archive_reduction_combines_map_side(spark, sf001):
+    from postlens.sources.tables import current_posts, read_table
+
+    plan = _plan(current_posts(read_table(spark, sf001, "post_archive"), ["id", "text"]))
+    assert "partial_max_by" in plan
