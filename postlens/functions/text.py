@@ -114,10 +114,19 @@ def clean_tokens(text: Column | str) -> Column:
     return strip_retweet(social_tokens(ascii_fold(normalize_text(text))))
 
 
-def whitespace_tokens(text: Column | str) -> Column:
-    """Lower-case and split at ASCII white space, as clustering tokenizes; no empty pieces."""
-    pieces = F.split(F.lower(_lit(text)), ASCII_SPACE_CHARS)
-    return F.filter(pieces, lambda t: t != F.lit(""))
+def whitespace_tokens(text: Column | str, keep_empty: bool = False) -> Column:
+    """Lower-case and split at ASCII white space, as clustering tokenizes.
+
+    Empty pieces are dropped.  With ``keep_empty`` the pieces between repeated white
+    space stay, as a plain split-at-each-space tokenizer keeps them, while trailing
+    empty pieces are still dropped.
+    """
+    lowered = F.lower(_lit(text))
+    if not keep_empty:
+        return F.filter(F.split(lowered, ASCII_SPACE_CHARS), lambda t: t != F.lit(""))
+    trimmed = F.regexp_replace(lowered, ASCII_SPACE_CHARS + "+$", "")
+    pieces = F.split(trimmed, ASCII_SPACE_CHARS)
+    return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(pieces)
 
 
 def space_tokens(clean_text: Column | str) -> Column:

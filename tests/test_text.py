@@ -126,3 +126,9 @@ def test_clean_text_law(spark, sf001):
 
     bad = posts.clean_corpus(spark, sf001).where(F.col("clean_text").rlike(r"[A-Z\t\n\r]|[^\x00-\x7F]"))
     assert bad.count() == 0
+
+
+def test_whitespace_tokens_keeping_empty_pieces(spark):
+    df = spark.createDataFrame([("A  b ",), ("   ",), (" x",)], "t string")
+    got = [r[0] for r in df.select(tx.whitespace_tokens(F.col("t"), keep_empty=True)).collect()]
+    assert got == [["a", "", "b"], [], ["", "x"]]
