@@ -104,3 +104,23 @@ def test_current_archive_keeps_latest_copy(spark):
     df = spark.createDataFrame(rows).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
     got = {r["id"]: r["text"] for r in current_posts(df, ["id", "text"]).collect()}
     assert got == {1: "new", 2: None}
+
+
+def test_subscriptions_in_several_passes_match_one_pass(spark, sf001, monkeypatch):
+    posts = with_point(post_jobs.read_current_posts(spark, sf001, ["id", "lang", "text", "coordinates"]))
+    subs = spark.read.parquet(os.path.join(sf001, "subscriptions.parquet"))
+    one = sorted(tuple(r) for r in filters.subscription_matches(subs, posts).collect())
+    monkeypatch.setattr(filters, "SUBSCRIPTIONS_PER_PASS", 2)
+    several = sorted(tuple(r) for r in filters.subscription_matches(subs, posts).collect())
+    assert one == several and one
+
+
+def test_hot_post_id_keeps_its_latest_copy(spark):
+    from postlens.sources.tables import current_posts
+
+    # Made-up archive: one post fetched 300 times (most rows), others once.
+    rows = [(1, f"copy {i}", i) for i in range(300)] + [(2, "other", 0), (3, "third", 5)]
+    df = spark.createDataFrame(rows, "id long, text string, fetched_at long").withColumn(
+        "fetched_at", F.col("fetched_at").cast("timestamp")).repartition(8)
+    got = {r["id"]: r["text"] for r in current_posts(df, ["id", "text"]).collect()}
+    assert got == {1: "copy 299", 2: "other", 3: "third"}
