@@ -77,3 +77,13 @@ def test_many_terms_split_into_passes(spark):
     one = sorted(tuple(r) for r in match_terms(spark, texts, terms, "id").collect())
     many = sorted(tuple(r) for r in match_terms(spark, texts, terms, "id", terms_per_pass=2).collect())
     assert one == many == [(1, "abc"), (1, "bc d"), (1, "def"), (2, "xy")]
+
+
+def test_matching_unicode_terms(spark):
+    from postlens.functions.matching import match_terms
+
+    # Made-up texts with curly quotes, emoji and accents.
+    texts = spark.createDataFrame([(1, "I’m here 🔥🔥"), (2, "I'm here"), (3, "café"), (4, None)], "id long, text string")
+    terms = spark.createDataFrame([("I’m",), ("I'm",), ("🔥",), ("é",), ("",), (None,)], "term string")
+    got = sorted(tuple(r) for r in match_terms(spark, texts, terms, "id").collect())
+    assert got == [(1, "I’m"), (1, "🔥"), (2, "I'm"), (3, "é")]
