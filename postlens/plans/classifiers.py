@@ -1,8 +1,8 @@
 """Fake/real classifier jobs: train on the labelled corpus, compare, store, score.
 
 Training rows are the cleaned labelled corpus, split 80/20 by a hash of seed and id.
-The corpus is written once per run and read back, so the several fits of a job
-share it without recomputing the hydration and cleaning.
+The split corpus is written once per version of the label list and archive and read
+back by every job, so fits never recompute the hydration and cleaning.
 """
 
 from __future__ import annotations
