@@ -12,12 +12,14 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
 from pyspark.ml.feature import IDF, PCA, CountVectorizer, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from postlens.operators.features import CLUSTER_WIDTH, TOPIC_WIDTH, featurizer_stages, stop_word_remover, tokenizer
@@ -76,27 +78,37 @@ def _centre_table(model) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
 
 
 def distance_column(spark, kmeans_model, features: str = "features", cluster: str = "cluster") -> Column:
-    """Euclidean distance of each row's features to the centre of its assigned cluster."""
+    """Euclidean distance of each row's features to the centre of its assigned cluster.
+
+    A pandas UDF: Arrow hands over each batch of vectors as their index and value
+    arrays, and only a row's non-zero entries meet the broadcast centre entries.
+    """
     centres = spark.sparkContext.broadcast(_centre_table(kmeans_model))
 
-    def dist(vec, c):
+    def one(kind, indices, values, c):
         idx, vals, norm2 = centres.value[int(c)]
-        if hasattr(vec, "indices"):
-            xi, xv = np.asarray(vec.indices, dtype=np.int64), np.asarray(vec.values, dtype=np.float64)
+        xv = np.asarray(values, dtype=np.float64)
+        if kind == 1:  # a dense vector: every position is present
+            xi = np.flatnonzero(xv)
+            xv = xv[xi]
         else:
-            arr = np.asarray(vec.toArray(), dtype=np.float64)
-            xi = np.flatnonzero(arr)
-            xv = arr[xi]
+            xi = np.asarray(indices, dtype=np.int64)
         pos = np.searchsorted(idx, xi)
         pos_ok = pos < len(idx)
         hit = np.zeros(len(xi), dtype=bool)
         hit[pos_ok] = idx[pos[pos_ok]] == xi[pos_ok]
         dot = float(xv[hit] @ vals[pos[hit]]) if hit.any() else 0.0
-        sq = float(xv @ xv) - 2.0 * dot + norm2
-        return float(np.sqrt(max(sq, 0.0)))
+        return float(np.sqrt(max(float(xv @ xv) - 2.0 * dot + norm2, 0.0)))
+
+    @F.pandas_udf(T.DoubleType())
+    def dist(vectors: pd.DataFrame, clusters: pd.Series) -> pd.Series:
+        return pd.Series(
+            [one(k, i, v, c) for k, i, v, c in
+             zip(vectors["type"], vectors["indices"], vectors["values"], clusters)],
+            dtype="float64",
+        )
 
-    udf = F.udf(dist, "double", useArrow=True)
-    return udf(F.col(features), F.col(cluster))
+    return dist(F.col(features), F.col(cluster))
 
 
 def assign(spark, model: PipelineModel, posts: DataFrame, keep: list[str], with_distance: bool = True) -> DataFrame:
