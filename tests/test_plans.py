@@ -44,3 +44,8 @@ def test_current_archive_reduction_combines_map_side(spark, sf001):
 
     plan = _plan(current_posts(read_table(spark, sf001, "post_archive"), ["id", "text"]))
     assert "partial_max_by" in plan
+
+
+def test_stop_words_are_a_hash_set_lookup(spark, sf001):
+    plan = _plan(posts.remove_stop_words(spark, sf001))
+    assert "INSET" in plan
