@@ -57,3 +57,14 @@ def test_labelled_union_counts(spark, sf001):
     base = Counter(r["label"] for r in corpus_jobs.training_corpus(spark, sf001).collect())
     assert counts == {1.0: base[1], 0.0: base[0]}
     assert dict(out.dtypes) == {"label": "double", "clean_text": "string"}
+
+
+def test_reading_one_label_prunes_the_other_partition(spark):
+    # Made-up labelled rows.
+    df = spark.createDataFrame([(1, "a", 0), (2, "b", 1)], "id bigint, text string, label int")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "csv")
+    sinks.sink_by_label(df, path)
+    fake = sinks.read_by_label(spark, path, "id bigint, text string, label int").where("label = 1")
+    plan = fake._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(label" in plan
+    assert [r["id"] for r in fake.collect()] == [2]
