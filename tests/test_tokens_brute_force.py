@@ -5,6 +5,8 @@ import unicodedata
 
 import pytest
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from postlens.plans import posts as post_jobs
 
@@ -90,3 +92,22 @@ def test_strip_retweet_and_stages(spark, folder):
         assert r["normalized"] == normalize(texts[r["id"]])
         assert r["folded"] == fold(r["normalized"])
         assert r["kept"] == (len(r["tokens"]) > 0)
+
+
+token_text = st.text(
+    alphabet=st.sampled_from(list("aZ9_ .,:;=-()>#@/'&") + ["é", "ß", "😀", "\t", "\n", "…", "٣", "ـ", "ｱ"]),
+    max_size=30,
+)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(token_text, min_size=1, max_size=10))
+def test_social_tokens_on_generated_text(spark, texts):
+    from pyspark.sql import functions as F
+
+    from postlens.functions import text as tx
+
+    # Made-up texts mixing the characters the token rules treat specially.
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(tx.social_tokens(F.col("t"))).collect()]
+    assert got == [social_tokens(t) for t in texts]
