@@ -111,3 +111,17 @@ def test_social_tokens_on_generated_text(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(tx.social_tokens(F.col("t"))).collect()]
     assert got == [social_tokens(t) for t in texts]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab_9@ .\n!") + ["é"]), max_size=40), min_size=1, max_size=10))
+def test_handles_and_runs_on_generated_text(spark, texts):
+    from pyspark.sql import functions as F
+
+    from postlens.functions import text as tx
+
+    # Made-up texts dense in @ signs, word characters and repeated characters.
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(tx.strip_handles(F.col("t")).alias("h"), tx.reduce_lengthening(F.col("t")).alias("r")).collect()
+    assert [r["h"] for r in got] == [HANDLE.sub(" ", t) for t in texts]
+    assert [r["r"] for r in got] == [reduce_runs(t) for t in texts]
