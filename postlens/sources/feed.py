@@ -24,6 +24,8 @@ KEPT_FIELDS = [
     "id", "text", "label", "created_at", "truncated", "user", "geo",
     "coordinates", "retweet_count", "favorite_count", "lang",
 ]
+# Read JSON as written by the standard: no single quotes, no NaN or Infinity.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The white space JSON allows around a document.
 _JSON_SPACE = " \t\n\r"
 
@@ -63,7 +65,7 @@ def with_post(lines: DataFrame, value_col: str = "value", schema: T.StructType =
     """
     value = F.col(value_col)
     # Parsed in its own projection: the typed fields below read it many times.
-    raw = lines.withColumn("_raw_post", F.when(_is_object(value), F.from_json(value, _as_parsed(schema))))
+    raw = lines.withColumn("_raw_post", F.when(_is_object(value), F.from_json(value, _as_parsed(schema), _STRICT_JSON)))
     return raw.withColumn("post", _typed(F.col("_raw_post"), schema)).drop("_raw_post")
 
 

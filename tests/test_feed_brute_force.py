@@ -5,6 +5,8 @@ import math
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from postlens.plans import feed as feed_jobs
 
@@ -79,3 +81,60 @@ def test_project_post_fields(spark, lines):
     got = {r["seq"]: (r["id"], r["text"], r["label"], r["lang"]) for r in
            feed_jobs.project_post_fields(spark, folder).collect()}
     assert got == expected
+
+
+def _strict_load(value):
+    def reject(constant):
+        raise ValueError(constant)
+
+    try:
+        obj = json.loads(value, parse_constant=reject)
+    except (ValueError, TypeError):
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+json_values = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-10, 10**12), st.floats(allow_nan=False, allow_infinity=False),
+              st.text(alphabet=st.sampled_from(list("ab \"\\\n") + ["é", "😀"]), max_size=6)),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["id", "text", "x"]), inner, max_size=3),
+    max_leaves=6,
+)
+post_objects = st.fixed_dictionaries(
+    {},
+    optional={"id": json_values, "text": json_values, "lang": json_values, "created_at": json_values,
+              "user": st.fixed_dictionaries({}, optional={"id": json_values}),
+              "coordinates": st.fixed_dictionaries({}, optional={"coordinates": st.lists(json_values, max_size=3)})},
+)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(post_objects, st.sampled_from(["", " ", " x", "\\n", "'"])), min_size=1, max_size=8))
+def test_parse_posts_on_generated_lines(spark, objects):
+    from pyspark.sql import functions as F
+
+    from postlens.sources import feed
+
+    # Made-up feed lines: JSON objects of mixed field types, some followed by junk
+    # and some rewritten with single quotes.
+    lines = []
+    for seq, (obj, tail) in enumerate(objects):
+        text = json.dumps(obj)
+        text = text.replace('"', "'") if tail == "'" else text + tail.replace("\\n", "\n")
+        lines.append((seq, text))
+    df = spark.createDataFrame(lines, "seq long, value string").withColumn("received_at", F.current_timestamp())
+    got = sorted((r["seq"], r["id"], r["text"], r["lang"], r["user_id"], r["lon"], r["lat"])
+                 for r in feed.parse_posts(df).collect())
+    expected = []
+    for seq, value in lines:
+        post = _strict_load(value)
+        if post is None or not isinstance(post.get("text"), str):
+            continue
+        pid = post.get("id")
+        pid = pid if isinstance(pid, int) and not isinstance(pid, bool) else None
+        user = post.get("user") if isinstance(post.get("user"), dict) else {}
+        uid = user.get("id")
+        uid = uid if isinstance(uid, int) and not isinstance(uid, bool) else None
+        lang = post.get("lang") if isinstance(post.get("lang"), str) else None
+        expected.append((seq, pid, post["text"], lang, uid, *_point(post)))
+    assert got == sorted(expected)
