@@ -125,3 +125,19 @@ def test_handles_and_runs_on_generated_text(spark, texts):
     got = df.select(tx.strip_handles(F.col("t")).alias("h"), tx.reduce_lengthening(F.col("t")).alias("r")).collect()
     assert [r["h"] for r in got] == [HANDLE.sub(" ", t) for t in texts]
     assert [r["r"] for r in got] == [reduce_runs(t) for t in texts]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(
+    list("aB \t\n\r\x0b\x0c") + ["\x1c", "\x1f", " ", "　", " ", "\u0085", "​", "İ", "Σ", "ﬁ", "…", "™",
+                                 "é", "😀", "①"]), max_size=25), min_size=1, max_size=10))
+def test_normalize_and_fold_on_generated_text(spark, texts):
+    from pyspark.sql import functions as F
+
+    from postlens.functions import text as tx
+
+    # Made-up texts with Unicode white space, ligatures, compatibility characters and emoji.
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(tx.normalize_text(F.col("t")).alias("n"), tx.ascii_fold(F.col("t")).alias("a")).collect()
+    assert [r["n"] for r in got] == [normalize(t) for t in texts]
+    assert [r["a"] for r in got] == [fold(t) for t in texts]
