@@ -3,6 +3,8 @@
 import json
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postlens.operators import filters
@@ -124,3 +126,37 @@ def test_hot_post_id_keeps_its_latest_copy(spark):
         "fetched_at", F.col("fetched_at").cast("timestamp")).repartition(8)
     got = {r["id"]: r["text"] for r in current_posts(df, ["id", "text"]).collect()}
     assert got == {1: "copy 299", 2: "other", 3: "third"}
+
+
+coordinate = st.one_of(st.none(), st.sampled_from([-130.0, -20.0, 0.0, 50.0, 100.0]), st.floats(-180, 180))
+subscription = st.fixed_dictionaries({
+    "sub_id": st.integers(1, 10**6), "lang": st.sampled_from([None, "en", "es"]),
+    "west": coordinate, "south": coordinate, "east": coordinate, "north": coordinate,
+    "track": st.sampled_from([None, "#", "rain", ""]),
+})
+post = st.tuples(st.sampled_from([None, "en", "es"]), st.sampled_from([None, "", "rain #x", "dry"]), coordinate, coordinate)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(subscription, min_size=1, max_size=5, unique_by=lambda s: s["sub_id"]),
+       st.lists(post, min_size=1, max_size=12))
+def test_subscription_rule_on_generated_input(spark, subs, posts):
+    # Made-up subscriptions and posts, with points on box edges and missing fields.
+    sdf = spark.createDataFrame(subs, "sub_id long, lang string, west double, south double, east double, "
+                                      "north double, track string")
+    pdf = spark.createDataFrame([(i, *p) for i, p in enumerate(posts)],
+                                "id long, lang string, text string, lon double, lat double")
+    got = sorted(tuple(r) for r in filters.subscription_matches(sdf, pdf).collect())
+    expected = []
+    for s in subs:
+        for i, (lang, text, lon, lat) in enumerate(posts):
+            lang_ok = s["lang"] is None or lang == s["lang"]
+            conds = []
+            if None not in (s["west"], s["south"], s["east"], s["north"]):
+                conds.append(lon is not None and lat is not None and s["west"] <= lon <= s["east"]
+                             and s["south"] <= lat <= s["north"])
+            if s["track"] is not None:
+                conds.append(text is not None and s["track"] in text)
+            if lang_ok and (any(conds) if conds else True):
+                expected.append((s["sub_id"], i))
+    assert got == sorted(expected)
