@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postlens.operators import stories
@@ -87,3 +89,31 @@ def test_matching_unicode_terms(spark):
     terms = spark.createDataFrame([("I’m",), ("I'm",), ("🔥",), ("é",), ("",), (None,)], "term string")
     got = sorted(tuple(r) for r in match_terms(spark, texts, terms, "id").collect())
     assert got == [(1, "I’m"), (1, "🔥"), (2, "I'm"), (3, "é")]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab ’'")), max_size=6)), min_size=1,
+                max_size=10),
+       st.lists(st.tuples(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab ’'")), max_size=3)),
+                          st.one_of(st.none(), st.integers(1, 5))), min_size=1, max_size=6))
+def test_story_requests_on_generated_input(spark, texts, reqs):
+    # Made-up posts and requests: terms may be empty or null, k may be null.
+    posts = [(i, t) for i, t in enumerate(texts)]
+    requests = [(n, term, k) for n, (term, k) in enumerate(reqs)]
+    p = spark.createDataFrame(posts, "id long, text string")
+    r = spark.createDataFrame(requests, "request_id long, term string, k int")
+    got = {row["request_id"]: (row["cluster"], row["n"]) for row in
+           stories.answer_story_requests(spark, r, p, lambda k, i: F.pmod(i, k).cast("int")).collect()}
+    expected = {}
+    for rid, term, k in requests:
+        k = k or 8
+        if term is None:
+            expected[rid] = (0, 0)
+            continue
+        counts = [0] * k
+        for i, t in posts:
+            if t is not None and term in t:
+                counts[i % k] += 1
+        best = max(range(k), key=lambda c: (counts[c], -c))
+        expected[rid] = (best, counts[best]) if counts[best] else (0, 0)
+    assert got == expected
