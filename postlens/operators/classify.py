@@ -25,6 +25,8 @@ from postlens.functions.text import clean_tokens, space_tokens
 
 CLASSIFIER_WIDTH = 1 << 18
 ALGORITHMS = ["logistic_l2", "logistic_lbfgs", "naive_bayes", "linear_svm"]
+# Naive Bayes scores closer than this are a tie (the tie goes to label 0).
+SCORE_TIE = 1e-9
 
 
 class TextCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -192,5 +194,8 @@ def naive_bayes_vocab(train: DataFrame, test: DataFrame) -> DataFrame:
     scored = test.join(sums, "clean_text", "left")
     s0 = prior0 + F.coalesce(F.col("s0"), F.lit(0.0))
     s1 = prior1 + F.coalesce(F.col("s1"), F.lit(0.0))
-    return scored.select("id", "label", F.when(s1 > s0, 1).otherwise(0).alias("prediction"))
+    # Sums of logarithms depend on their order in the last bits; scores that differ
+    # by less than SCORE_TIE count as equal, so the result does not depend on how
+    # the rows were partitioned.
+    return scored.select("id", "label", F.when(s1 - s0 > SCORE_TIE, 1).otherwise(0).alias("prediction"))
 
