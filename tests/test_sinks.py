@@ -4,6 +4,9 @@ import os
 import tempfile
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from postlens.plans import corpus as corpus_jobs
 from postlens.sources import sinks
 
@@ -68,3 +71,15 @@ def test_reading_one_label_prunes_the_other_partition(spark):
     plan = fake._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(label" in plan
     assert [r["id"] for r in fake.collect()] == [2]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list(' ,"\n\r\ta\\') + ["é", "😀"]),
+                                              max_size=10)), min_size=1, max_size=10))
+def test_csv_round_trip_on_generated_text(spark, texts):
+    # Made-up texts full of separators, quotes, line breaks and padding.
+    df = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "id bigint, text string, label int")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "csv")
+    sinks.sink_by_label(df, path)
+    back = sinks.read_by_label(spark, path, "id bigint, text string, label int").collect()
+    assert sorted((r["id"], r["text"]) for r in back) == list(enumerate(texts))
