@@ -117,3 +117,19 @@ def test_story_requests_on_generated_input(spark, texts, reqs):
         best = max(range(k), key=lambda c: (counts[c], -c))
         expected[rid] = (best, counts[best]) if counts[best] else (0, 0)
     assert got == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(max_size=12)), st.floats(-180, 180), st.floats(-90, 90)),
+                min_size=1, max_size=8))
+def test_map_layer_round_trip_on_generated_markers(spark, markers):
+    import os
+    import tempfile
+
+    from postlens.sources import sinks
+
+    # Made-up markers with arbitrary popup text.
+    rows = [(i, lat, lon, "blue", popup) for i, (popup, lon, lat) in enumerate(markers)]
+    df = spark.createDataFrame(rows, "id long, lat double, lon double, color string, popup string")
+    back = sinks.sink_map_layer(spark, df, os.path.join(tempfile.mkdtemp(prefix="layer-"), "l")).collect()
+    assert sorted(tuple(r) for r in back) == sorted((i, lon, lat, "blue", p) for i, (p, lon, lat) in enumerate(markers))
