@@ -141,3 +141,20 @@ def test_normalize_and_fold_on_generated_text(spark, texts):
     got = df.select(tx.normalize_text(F.col("t")).alias("n"), tx.ascii_fold(F.col("t")).alias("a")).collect()
     assert [r["n"] for r in got] == [normalize(t) for t in texts]
     assert [r["a"] for r in got] == [fold(t) for t in texts]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(list("RrTt @:aB!. \n#") + ["é", "😀", "…", "&amp;", "&lt;"]), max_size=16)
+                .map("".join), min_size=1, max_size=10))
+def test_clean_corpus_on_generated_text(spark, texts):
+    from postlens.operators import corpus
+
+    # Made-up posts built from retweet markers, handles, punctuation and entities.
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    got = {r["id"]: r["clean_text"] for r in corpus.clean_corpus(df).collect()}
+    expected = {}
+    for i, t in enumerate(texts):
+        toks = social_tokens(fold(normalize(t)))
+        if toks:
+            expected[i] = " ".join(toks[2:] if toks[0] == "rt" else toks)
+    assert got == expected
