@@ -160,3 +160,29 @@ def test_subscription_rule_on_generated_input(spark, subs, posts):
             if lang_ok and (any(conds) if conds else True):
                 expected.append((s["sub_id"], i))
     assert got == sorted(expected)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 6), st.integers(0, 5), st.sampled_from(["a", "b", None])), min_size=1,
+                max_size=25),
+       st.lists(st.tuples(st.integers(1, 8), st.sampled_from([0, 1, 2, None])), min_size=1, max_size=12))
+def test_hydration_on_generated_archive(spark, fetches, labels):
+    from postlens.operators import corpus
+
+    # Made-up archive fetches and label rows.  Fetches equal in id and time are copies,
+    # so a repeated (id, time) repeats the first fetch's text.
+    seen, unique_rows = {}, []
+    for pid, ts, text in fetches:
+        text = seen.setdefault((pid, ts), f"{text}-{pid}-{ts}" if text else None)
+        unique_rows.append((pid, text, ts))
+    latest = {}
+    for pid, text, ts in unique_rows:
+        if pid not in latest or ts > latest[pid][0]:
+            latest[pid] = (ts, text)
+    archive = spark.createDataFrame(unique_rows, "id long, text string, ts long").select(
+        "id", "text", F.col("ts").cast("timestamp").alias("fetched_at"), F.lit("en").alias("lang"),
+        F.struct(F.lit(1).cast("long").alias("id"), F.lit("u").alias("screen_name")).alias("user"))
+    label_list = spark.createDataFrame([(i, lab, "list") for i, lab in labels], "id long, label int, list_name string")
+    got = sorted((r["id"], r["label"], r["text"]) for r in corpus.hydrate_labels(label_list, archive).collect())
+    expected = sorted((i, lab, latest[i][1]) for i, lab in labels if lab in (0, 1) and i in latest)
+    assert got == expected
