@@ -44,11 +44,6 @@ def scan_text_corpus(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("label").cast("int").alias("label"), "value")
 
 
-def read_label_folder(spark: SparkSession, path: str, label: int) -> DataFrame:
-    """The lines of one label's folder."""
-    return spark.read.text(f"{path.rstrip('/')}/label={label}")
-
-
 def sink_by_label(corpus: DataFrame, path: str) -> None:
     """Append labelled posts to a headed CSV dataset partitioned by label.
 
