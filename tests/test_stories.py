@@ -133,3 +133,18 @@ def test_map_layer_round_trip_on_generated_markers(spark, markers):
     df = spark.createDataFrame(rows, "id long, lat double, lon double, color string, popup string")
     back = sinks.sink_map_layer(spark, df, os.path.join(tempfile.mkdtemp(prefix="layer-"), "l")).collect()
     assert sorted(tuple(r) for r in back) == sorted((i, lon, lat, "blue", p) for i, (p, lon, lat) in enumerate(markers))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab ")),
+                                                                           max_size=5))), min_size=1, max_size=15),
+       st.text(alphabet=st.sampled_from(list("ab ")), max_size=2), st.integers(1, 6))
+def test_keyword_counts_on_generated_clusters(spark, posts, keyword, k):
+    # Made-up clustered posts; clusters may lie outside 0..k-1 and texts may be null.
+    df = spark.createDataFrame([(i, t, c) for i, (c, t) in enumerate(posts)], "id long, text string, cluster int")
+    counts = stories.keyword_cluster_counts(spark, df, keyword, k)
+    got = sorted(tuple(r) for r in counts.collect())
+    expected = [(c, sum(1 for cc, t in posts if cc == c and t is not None and keyword in t)) for c in range(k)]
+    assert got == expected
+    best = max(expected, key=lambda cn: (cn[1], -cn[0]))
+    assert tuple(stories.keyword_top_cluster(counts).first()) == (best if best[1] else (0, 0))
