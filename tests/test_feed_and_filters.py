@@ -186,3 +186,18 @@ def test_hydration_on_generated_archive(spark, fetches, labels):
     got = sorted((r["id"], r["label"], r["text"]) for r in corpus.hydrate_labels(label_list, archive).collect())
     expected = sorted((i, lab, latest[i][1]) for i, lab in labels if lab in (0, 1) and i in latest)
     assert got == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.sampled_from(["politics", "products", "weather", "Weather", "nope"]), max_size=6))
+def test_union_corpora_is_a_bag_union(spark, names):
+    from collections import Counter
+
+    from postlens.operators import corpus
+
+    # Made-up topical rows, one with null text.
+    rows = [(0, "politics", "a"), (1, "products", "b"), (2, "products", None), (3, "weather", "c")]
+    df = spark.createDataFrame(rows, "row_no long, corpus string, text string")
+    got = Counter(tuple(r) for r in corpus.union_corpora(df, names).collect())
+    expected = Counter(r for name in names for r in rows if r[1] == name)
+    assert got == expected
