@@ -136,9 +136,14 @@ def geotagged_post_lines(lines: DataFrame) -> DataFrame:
 
 
 def responses(lines: DataFrame) -> DataFrame:
-    """Lines that parse as a JSON object, with their top-level keys in ``keys``."""
+    """Lines that parse as a JSON object, with their top-level keys in ``keys``.
+
+    The object is read with the same strict rules as posts (a map of raw values, so
+    nested content is checked but not typed).
+    """
     value = F.col("value")
-    keys = F.when(_is_object(value), F.json_object_keys(value))
+    parsed = F.from_json(value, "map<string,string>", _STRICT_JSON)
+    keys = F.when(_is_object(value), F.map_keys(parsed))
     return lines.withColumn("keys", keys).where(F.col("keys").isNotNull())
 
 

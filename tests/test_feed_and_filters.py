@@ -201,3 +201,12 @@ def test_union_corpora_is_a_bag_union(spark, names):
     got = Counter(tuple(r) for r in corpus.union_corpora(df, names).collect())
     expected = Counter(r for name in names for r in rows if r[1] == name)
     assert got == expected
+
+
+def test_responses_must_be_standard_json(spark):
+    # Made-up lookup responses: single quotes and NaN are not JSON; duplicate keys are.
+    lines = spark.createDataFrame(
+        [(1, "{'id': 1}"), (2, '{"id": NaN}'), (3, '{"id": 1, "id": 2}'), (4, '  {"errors": []}  ')],
+        "seq long, value string",
+    )
+    assert sorted(r["seq"] for r in feed.filter_available(lines).collect()) == [3]
