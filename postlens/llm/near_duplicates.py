@@ -109,24 +109,30 @@ def _overlaps(one: np.ndarray, values: np.ndarray, owners: np.ndarray, n: int) -
 
 
 def _linked(pairs: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: components with a link between a set of the left and one of the right block."""
+    """``a, b``: links that join the components of each pair of blocks, and none to spare."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            links = set()
+            links = []
             for lefts, rights in zip(b["lefts"], b["rights"]):
                 sets = [np.frombuffer(r["shingles"], np.uint64) for r in rights]
-                components = np.array([r["component"] for r in rights], np.int64)
+                names, group = np.unique([r["component"] for r in (*rights, *lefts)], return_inverse=True)
                 sizes = np.array([len(s) for s in sets])
                 values = np.concatenate(sets)
                 order = np.argsort(values, kind="stable")
                 values, owners = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
-                for left in lefts:
+                joined = np.arange(len(names))
+                for i, left in enumerate(lefts, len(sets)):
                     one = np.frombuffer(left["shingles"], np.uint64)
                     shared = _overlaps(one, values, owners, len(sets))
-                    near = 100 * shared >= percent * (sizes + len(one) - shared)
-                    links.update((left["component"], int(c)) for c in np.unique(components[near]))
-            yield pd.DataFrame([x for x in links if x[0] != x[1]], columns=["a", "b"], dtype="int64")
+                    near = group[: len(sets)][100 * shared >= percent * (sizes + len(one) - shared)]
+                    own = group[i]
+                    _, first = np.unique(joined[near], return_index=True)
+                    for other in near[first]:
+                        if joined[other] != joined[own]:
+                            links.append((names[own], names[other]))
+                            joined[joined == joined[other]] = joined[own]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return pairs.select("lefts", "rights").mapInPandas(rows, "a long, b long").distinct()
 
@@ -184,9 +190,10 @@ def near_duplicates(
     nodes = stored(nodes, folder, "nodes")
     bands = sketches.join(nodes, ["node", "_row"]).select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = stored(bands.join(shared.select("band", "low"), "band").distinct(), folder, "members")
+    members = stored(bands.join(shared.select("band", "low").hint("merge"), "band").distinct(), folder, "members")
     wanted = stored(nodes.join(members.select("node").distinct(), "node").select("node", "_row"), folder, "wanted")
-    texts = slim.join(wanted, "_row").select("node", "_text")
+    # Merge joins: neither shared bands nor the texts to compare have a bound on their size.
+    texts = slim.join(wanted.hint("merge"), "_row").select("node", "_text")
     sets = stored(map_values(texts, "_text", {"shingles": "binary"}, lambda: lambda t: (shingle_set(t, n).tobytes(),)), folder, "sets")
     linked = stored(_components(members, sets, similarity.percent, folder), folder, "components")
 
