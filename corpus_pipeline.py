@@ -1,7 +1,67 @@
-"""Prepare a corpus for training: filter, remove near copies, decontaminate, sanitise, pack."""
+"""Prepare a corpus of documents for training a language model.
+
+``STAGES`` run in order; each takes the documents that the one before kept:
+
+1. drop texts that are too short or mostly repetition,
+2. keep one document of each group of near copies (5-word shingles, 80 percent),
+3. drop documents that hold benchmark passages,
+4. replace personal data and the words that disclose it,
+5. pack what is left into token sequences with a steady mixture of sources.
+
+All stages but the last return the columns of ``documents``.
+"""
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.llm.benchmark_index import drop_contaminated
+from postlens.llm.disclosure import sanitise
+from postlens.llm.near_duplicates import drop_near_duplicates
+from postlens.llm.packing import pack_mixture
+from postlens.llm.repetition import drop_repetitive
+from postlens.llm.stored import run_folder, stored
+
+TOKENIZER = "word_bpe_49k.json"
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return drop_repetitive(docs)
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return drop_near_duplicates(docs)
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
+
+
+def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    clean = sanitise(docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+
+
+def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return pack_mixture(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+STAGES = [
+    ("quality rules", quality_rules),
+    ("near duplicates", near_duplicates),
+    ("benchmark decontamination", decontamination),
+    ("personal data", personal_data),
+    ("packing", packing),
+]
+
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder; every result is written and read again."""
+    folder = run_folder(spark, "corpus")
+    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES, 1):
+        docs = stored(stage(spark, docs, sf_dir), folder, f"stage_{number}")
+    return docs

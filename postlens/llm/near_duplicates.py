@@ -206,3 +206,18 @@ def near_duplicates(
     return found.select(
         F.col("_id").alias(id_col), "n_shingles", "component_id", F.col("_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One document, with all its columns, of each group of near copies; the others stay.
+
+    Of a group the document with the smallest id stays, once if its row is repeated.
+    Documents without words stay too, repeated rows among them once.
+    """
+    keyed = docs.withColumn("_row", row_key(id_col, text_col))
+    found = near_duplicates(keyed.select("_row", text_col), similarity, id_col="_row", text_col=text_col)
+    order = keyed.select("_row", F.col(id_col).alias("_id")).join(found.select("_row", "component_id"), "_row")
+    first = order.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))
+    return keyed.join(first.select(F.col("first._row").alias("_row")), "_row").dropDuplicates(["_row"]).select(*docs.columns)

@@ -14,6 +14,7 @@ _ARROW = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<long>": pa.list_(pa.int64()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
