@@ -30,7 +30,8 @@ PASS_WORDS = 100_000
 
 def words(text: Column) -> Column:
     """The words of a text in lower case (A-Z only); none for a null text."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    ascii_only = F.octet_length(text) == F.length(text)
+    lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
     return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
@@ -91,8 +92,9 @@ def find_benchmark(
     empty results.
     """
     folder = run_folder(docs.sparkSession, "benchmark_index")
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    texts = texts.select("_id", row_key("_id", "_text").alias("_row"), words(F.col("_text")).alias("words"))
+    raw = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    raw = raw.select("_id", row_key("_id", "_text").alias("_row"), "_text")
+    texts = raw.select("_id", "_row", words(F.col("_text")).alias("words"))
     items = benchmark.select(F.col(item_col).alias("item_id"), words(F.col(item_text_col)).alias("item_words"))
     items = items.where(F.size("item_words") > 0).distinct().withColumn("item", F.xxhash64("item_id", "item_words"))
     items = stored(items, folder, "items")
@@ -106,12 +108,14 @@ def find_benchmark(
 
     placed = postings.withColumn("start", F.col("pos") - F.col("at"))
     lengths = items.select("item", "item_id", "item_words")
-    agreed = placed.groupBy("_row", "item", "start").agg(F.count_distinct("at").alias("probes"), F.min("at").alias("low"), F.collect_set("at").alias("ats"))
-    agreed = agreed.join(lengths, "item").where(F.col("probes") >= F.least(F.lit(2), F.size("item_words")))
-    agreed = stored(agreed.select("_row", "item_id", "item_words", "start", "ats"), folder, "agreed")
-    around = texts.select("_row", "words").join(agreed, "_row").select(
-        "_row", "item_id", "words", "item_words", "start", F.explode("ats").alias("at")
-    )
+    agreed = placed.groupBy("_row", "item", "start").agg(F.collect_set("at").alias("ats")).withColumn("probes", F.size("ats"))
+    agreed = agreed.join(lengths.select("item", F.size("item_words").alias("n")), "item").where("probes >= least(2, n)")
+    places = agreed.groupBy("_row").agg(F.collect_list(F.struct("item", "start", "ats")).alias("places"))
+    # Whole texts meet their places; only texts that have some are split into words again.
+    found = raw.select("_row", "_text").join(stored(places, folder, "places"), "_row")
+    found = found.select("_row", words(F.col("_text")).alias("words"), "places")
+    found = found.select("_row", "words", F.explode("places").alias("p"))
+    around = found.select("_row", "words", "p.item", "p.start", F.explode("p.ats").alias("at")).join(lengths, "item")
     pos = F.col("start") + F.col("at")
     left = _run(_before(F.col("item_words"), F.col("at")), _before(F.col("words"), pos))
     right = _run(F.slice("item_words", F.col("at") + 2, WINDOW - 1), F.slice("words", pos + 2, WINDOW - 1))

@@ -25,14 +25,14 @@ SENTENCES = {
     "mpl": r".*subject to the terms of the mozilla public license v(?:ersion)? ?(\d(?:\.\d)?).*",
     "cc": r".*licensed under (?:a )?(?:cc|creative commons) ((?:by|zero)(?: (?:nc|nd|sa))* \d(?:\.\d)?).*",
     "mit": r".*(?:released|licensed|distributed) under the (?:terms of the )?mit license.*",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy .*",
-    "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies .*",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose .*",
-    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted .*",
-    "bsd-source": r"(?:1 )?redistributions of source code must retain the above copyright notice .*",
-    "bsd-binary": r"(?:2 )?redistributions in binary form must reproduce the above copyright notice .*",
-    "bsd-names": r"(?:3 )?neither the name of .* may be used to endorse or promote products .*",
-    "no-warranty": r"(?:this|the) software is provided (?:by .* )?as is .*",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy.*",
+    "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies.*",
+    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose.*",
+    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted.*",
+    "bsd-source": r"(?:1 )?redistributions of source code must retain the above copyright notice.*",
+    "bsd-binary": r"(?:2 )?redistributions in binary form must reproduce the above copyright notice.*",
+    "bsd-names": r"(?:3 )?neither the name of .* may be used to endorse or promote products.*",
+    "no-warranty": r"(?:this|the) software is provided (?:by .* )?as is.*",
 }
 # Licence names by sequence of sentences; {} takes the version of the first one.
 RULES = [

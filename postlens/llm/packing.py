@@ -9,6 +9,7 @@ ordered stream every ``window`` tokens fills every sequence but the last.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from postlens.llm.stored import run_folder, stored
-from postlens.llm.tokens import Pieces, load_tokenizer, read_definition
+from postlens.llm.tokens import Pieces, load_tokenizer, read_definition, task_memory
 from postlens.operators.ordering import running_sum
 
 # Tokens of the ordered stream that one sort handles.
@@ -38,7 +39,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, text_
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in carried), "ids binary, n_tokens long"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(load_tokenizer(definition), str.split, lambda e: np.array(e.ids, kind).tobytes())
+        code = "H" if kind == "<u2" else "I"
+        key = ("ids", hash(definition), kind)
+        pieces = task_memory(key, lambda: Pieces(load_tokenizer(definition), str.split, lambda e: array(code, e.ids).tobytes()))
         end = np.array([end_id], kind).tobytes()
         for batch in batches:
             first = 0

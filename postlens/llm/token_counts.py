@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.tasks import map_values
-from postlens.llm.tokens import BEFORE_SPACED_WORD, Pieces, load_tokenizer, read_definition
+from postlens.llm.tokens import BEFORE_SPACED_WORD, Pieces, load_tokenizer, read_definition, task_memory
 
 
 def whole_tokens(definition: str) -> list[str]:
@@ -34,7 +34,8 @@ def count_tokens(
     single = whole_tokens(definition)
 
     def make():
-        pieces = Pieces(load_tokenizer(definition), BEFORE_SPACED_WORD.split, len, dict.fromkeys(single, 1))
+        key = ("counts", hash(definition))
+        pieces = task_memory(key, lambda: Pieces(load_tokenizer(definition), BEFORE_SPACED_WORD.split, len, dict.fromkeys(single, 1)))
 
         def count(text: str | None) -> tuple:
             n = sum(next(iter(pieces([text or ""]))))

@@ -1,7 +1,7 @@
-"""Encode texts with a public tokenizer file, each distinct word once per task.
+"""Encode texts with a public tokenizer file, each distinct word once per Python worker.
 
 White space always ends a pre-token of these tokenizers, so a text's tokens are those of
-its pieces.  A task keeps the tokens of the pieces it has seen and hands only new ones
+its pieces.  A worker keeps the tokens of the pieces it has seen and hands only new ones
 to the tokenizer library.
 """
 
@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 from collections.abc import Callable, Iterable
 
 # A piece starts at a space that stands before a visible character: byte-level
 # tokenizers keep that space with the word after it.
 BEFORE_SPACED_WORD = re.compile(r"(?= [!-~À-ɏ])")
-# Pieces that a task remembers; beyond it the memory starts afresh.
+# Pieces that a worker remembers; beyond it the memory starts afresh.
 REMEMBERED = 1_000_000
 
 
@@ -29,6 +31,17 @@ def load_tokenizer(data: str):
     return tokenizer
 
 
+def task_memory(key: tuple, make: Callable):
+    """What earlier tasks of this Python worker made under ``key``, or a new one.
+
+    Spark reuses its Python workers, but each task gets its own copy of this module.
+    """
+    memory = sys.modules.setdefault("_postlens_task_memory", types.ModuleType("_postlens_task_memory")).__dict__
+    if key not in memory:
+        memory[key] = make()
+    return memory[key]
+
+
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
