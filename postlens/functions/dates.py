@@ -14,4 +14,4 @@ WEEKDAY_PREFIX = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} "
 def created_time(created_at: Column) -> Column:
     """The instant a post was created; null when the text does not parse."""
     ok = created_at.rlike(WEEKDAY_PREFIX)
-    return F.when(ok, F.try_to_timestamp(F.substring(created_at, 5, 1 << 16), F.lit(CREATED_FORMAT)))
+    return F.when(ok, F.try_to_timestamp(F.substr(created_at, F.lit(5)), F.lit(CREATED_FORMAT)))

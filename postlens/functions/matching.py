@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TERMS_PER_PASS = 100_000
-_AUTOMATA: dict[int, object] = {}
+# The automaton built last, with its term list: a list is known by its address only while it lives.
+_AUTOMATA: dict[int, tuple] = {}
 
 
 def _automaton(terms: list[str]):
     """The automaton of a broadcast term list, built once per Python worker."""
     key = id(terms)
-    auto = _AUTOMATA.get(key)
+    auto = _AUTOMATA.get(key, (None, None))[1]
     if auto is None:
         import ahocorasick
 
@@ -33,7 +34,7 @@ def _automaton(terms: list[str]):
             auto.add_word(term, term)
         auto.make_automaton()
         _AUTOMATA.clear()
-        _AUTOMATA[key] = auto
+        _AUTOMATA[key] = (terms, auto)
     return auto
 
 
@@ -68,7 +69,10 @@ def match_terms(
         chunk = distinct_terms
         if passes > 1:
             chunk = distinct_terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == p)
-        bc = spark.sparkContext.broadcast([r["term"] for r in chunk.collect()])
+        terms_here = [r["term"] for r in chunk.collect()]
+        if not terms_here:
+            continue
+        bc = spark.sparkContext.broadcast(terms_here)
 
         def scan(batches: Iterator[pd.DataFrame], bc=bc) -> Iterator[pd.DataFrame]:
             auto = _automaton(bc.value)

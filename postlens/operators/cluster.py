@@ -151,7 +151,7 @@ def elbow_curve(spark, posts: DataFrame, ks=range(2, 11), width: int = CLUSTER_W
             wssse = model.transform(feats).select(F.sum(d * d).alias("w")).first()["w"]
             return (int(k), float(wssse or 0.0), None)
         except Exception as exc:  # a failed k keeps its row
-            return (int(k), None, f"{type(exc).__name__}: {exc}"[:1000])
+            return (int(k), None, f"{type(exc).__name__}: {exc}")
 
     try:
         feats.count()
@@ -175,6 +175,10 @@ def normalized_distribution(vec_col: str, k: int) -> Column:
     return F.when(total > 0, F.transform(arr, lambda x: x / total)).otherwise(uniform)
 
 
+# The vocabulary has a feature for each distinct term.
+EVERY_TERM = (1 << 31) - 1
+
+
 def lda_pipeline(k: int = 8, width: int = TOPIC_WIDTH, min_doc_freq: int = 5, seed: int = 1,
                  max_iter: int = 20, vocabulary: bool = False, input_col: str = "text",
                  optimizer: str = "em") -> Pipeline:
@@ -184,7 +188,7 @@ def lda_pipeline(k: int = 8, width: int = TOPIC_WIDTH, min_doc_freq: int = 5, se
     mini-batches of posts and scales to much larger corpora at some cost in fit.
     """
     counts = (
-        CountVectorizer(inputCol="filtered", outputCol="tf", vocabSize=width)
+        CountVectorizer(inputCol="filtered", outputCol="tf", vocabSize=EVERY_TERM)
         if vocabulary
         else HashingTF(inputCol="filtered", outputCol="tf", numFeatures=width)
     )
@@ -209,22 +213,15 @@ def topics(model: PipelineModel, posts: DataFrame, keep: list[str], k: int) -> D
 def describe_topics(spark, model: PipelineModel, max_terms: int = 10) -> DataFrame:
     """Top terms per topic as words: ``topic, rank, term, weight``.
 
-    The vocabulary is the fitted ``CountVectorizer``'s, bounded by its ``vocabSize``.
+    Only the described terms (``k * max_terms``) are turned back into words.
     """
-    cv = model.stages[2]
-    lda = model.stages[-1]
-    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
-    desc = lda.describeTopics(max_terms).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
-    )
-    desc = desc.select(
-        "topic",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("tw.termIndices").cast("int").alias("term_index"),
-        F.col("tw.termWeights").alias("weight"),
-    )
-    return desc.join(F.broadcast(vocab), "term_index").select("topic", "rank", "term", "weight")
+    words = model.stages[2].vocabulary
+    rows = [
+        (int(r["topic"]), rank, words[i], float(weight))
+        for r in model.stages[-1].describeTopics(max_terms).collect()
+        for rank, (i, weight) in enumerate(zip(r["termIndices"], r["termWeights"]), 1)
+    ]
+    return spark.createDataFrame(rows, "topic int, rank int, term string, weight double")
 
 
 def gmm_pipeline(k: int = 8, width: int = 1 << 10, dims: int = 10, seed: int = 1, max_iter: int = 100) -> Pipeline:

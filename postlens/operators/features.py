@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark import keyword_only
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VectorSlicer
+import pandas as pd
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,50 @@ def stop_word_remover(input_col: str = "tokens", output_col: str = "filtered") -
     return StopWordsRemover(inputCol=input_col, outputCol=output_col, stopWords=STOP_WORDS, caseSensitive=False)
 
 
+def _entries(kind: int, indices, values) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and values of a vector's non-zero entries."""
+    values = np.asarray(values, dtype=np.float64)
+    at = np.arange(len(values)) if kind == 1 else np.asarray(indices, dtype=np.int64)
+    return at[values != 0], values[values != 0]
+
+
+class KeptFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Keep the vector positions ``indices`` (ascending), renumbered from 0.
+
+    Only a row's own non-zero entries are looked up, a whole Arrow batch at a time, so
+    the cost of a row does not depend on how many positions are kept.
+    """
+
+    indices = Param(Params._dummy(), "indices", "positions to keep, ascending", typeConverter=TypeConverters.toListInt)
+
+    @keyword_only
+    def __init__(self, inputCol: str = "weighted", outputCol: str = "features", indices: list[int] | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset):
+        kept = dataset.sparkSession.sparkContext.broadcast(np.asarray(self.getOrDefault(self.indices), dtype=np.int64))
+
+        @F.pandas_udf(VectorUDT())
+        def keep(vectors: pd.DataFrame) -> pd.DataFrame:
+            positions = kept.value
+            rows = [_entries(*r) for r in zip(vectors["type"], vectors["indices"], vectors["values"])]
+            at = np.concatenate([r[0] for r in rows]) if rows else np.zeros(0, np.int64)
+            values = np.concatenate([r[1] for r in rows]) if rows else np.zeros(0)
+            found = np.searchsorted(positions, at)
+            hit = positions[np.minimum(found, len(positions) - 1)] == at
+            ends = np.cumsum([len(r[0]) for r in rows])
+            cuts = np.concatenate(([0], np.cumsum(hit)))[ends][:-1] if rows else []
+            return pd.DataFrame({
+                "type": np.zeros(len(rows), np.int8),
+                "size": np.full(len(rows), len(positions), np.int32),
+                "indices": np.split(found[hit].astype(np.int32), cuts) if rows else [],
+                "values": np.split(values[hit], cuts) if rows else [],
+            })
+
+        return dataset.withColumn(self.getOutputCol(), keep(F.col(self.getInputCol())))
+
+
 class ActiveFeatures(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Keep only the vector positions that are non-zero in some row of the fitting data.
 
@@ -68,7 +113,7 @@ class ActiveFeatures(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable
     that are zero in every row changes no Euclidean distance, dot product or mean, so
     k-means on the kept positions finds the same clusters, distances and costs, while
     its dense centres shrink from k x width to k x (buckets in use).  The fitted
-    stage is a ``VectorSlicer``.
+    stage is a ``KeptFeatures``.
     """
 
     @keyword_only
@@ -77,12 +122,14 @@ class ActiveFeatures(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset):
-        nnz = dataset.select(Summarizer.numNonZeros(F.col(self.getInputCol())).alias("nnz")).first()["nnz"]
-        if nnz is None:
-            used = [0]
-        else:
-            used = np.flatnonzero(nnz.toArray()).tolist() or [0]
-        return VectorSlicer(inputCol=self.getInputCol(), outputCol=self.getOutputCol(), indices=used)
+        @F.pandas_udf("array<int>")
+        def positions(vectors: pd.DataFrame) -> pd.Series:
+            return pd.Series([_entries(*r)[0] for r in zip(vectors["type"], vectors["indices"], vectors["values"])], dtype=object)
+
+        # At most one row per vector position reaches the driver.
+        used = dataset.select(F.explode(positions(F.col(self.getInputCol()))).alias("i")).distinct()
+        used = sorted(r["i"] for r in used.collect()) or [0]
+        return KeptFeatures(inputCol=self.getInputCol(), outputCol=self.getOutputCol(), indices=used)
 
 
 class CompactIDF(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -91,7 +138,7 @@ class CompactIDF(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, De
     One pass over the counts gives the document frequencies; a bucket no post uses,
     or whose idf is 0, is zero in every weighted vector, so dropping it changes no
     distance (see ``ActiveFeatures``) and needs no second pass.  The fitted stage is
-    the ``IDFModel`` (output ``weighted``) followed by a ``VectorSlicer``.
+    the ``IDFModel`` (output ``weighted``) followed by a ``KeptFeatures``.
     """
 
     minDocFreq = Param(Params._dummy(), "minDocFreq", "idf is 0 below this document frequency",
@@ -111,7 +158,7 @@ class CompactIDF(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, De
         if idf.numDocs > 0:
             used = used[np.asarray(idf.docFreq, dtype=np.int64)[used] > 0]
         indices = used.tolist() or [0]
-        slicer = VectorSlicer(inputCol="weighted", outputCol=self.getOutputCol(), indices=indices)
+        slicer = KeptFeatures(inputCol="weighted", outputCol=self.getOutputCol(), indices=indices)
         return PipelineModel(stages=[idf, slicer])
 
 

@@ -58,6 +58,16 @@ def _is_object(value) -> F.Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
+def _only_object(value, schema: T.DataType):
+    """The line parsed as one JSON object; null when anything else stands beside it.
+
+    Read as the only element of an array, since the parser stops after a first object.
+    """
+    wrapped = F.concat(F.lit("["), value, F.lit("]"))
+    parsed = F.from_json(wrapped, T.ArrayType(schema), _STRICT_JSON)
+    return F.when(_is_object(value) & (F.size(parsed) == 1), F.get(parsed, 0))
+
+
 def with_post(lines: DataFrame, value_col: str = "value", schema: T.StructType = POST) -> DataFrame:
     """Add a ``post`` struct parsed from the JSON line (null when the line is not an object).
 
@@ -65,7 +75,7 @@ def with_post(lines: DataFrame, value_col: str = "value", schema: T.StructType =
     """
     value = F.col(value_col)
     # Parsed in its own projection: the typed fields below read it many times.
-    raw = lines.withColumn("_raw_post", F.when(_is_object(value), F.from_json(value, _as_parsed(schema), _STRICT_JSON)))
+    raw = lines.withColumn("_raw_post", _only_object(value, _as_parsed(schema)))
     return raw.withColumn("post", _typed(F.col("_raw_post"), schema)).drop("_raw_post")
 
 
@@ -142,8 +152,7 @@ def responses(lines: DataFrame) -> DataFrame:
     nested content is checked but not typed).
     """
     value = F.col("value")
-    parsed = F.from_json(value, "map<string,string>", _STRICT_JSON)
-    keys = F.when(_is_object(value), F.map_keys(parsed))
+    keys = F.map_keys(_only_object(value, T.MapType(T.StringType(), T.StringType())))
     return lines.withColumn("keys", keys).where(F.col("keys").isNotNull())
 
 

@@ -156,3 +156,17 @@ def test_online_lda_distributions(spark):
     model = cluster.lda_pipeline(k=3, width=1 << 10, min_doc_freq=0, max_iter=5, optimizer="online").fit(posts)
     for r in cluster.topics(model, posts, ["row_no"], 3).collect():
         assert abs(sum(r["topic_distribution"]) - 1.0) < 1e-6
+
+
+def test_kept_features_hold_the_same_values(spark, tmp_path):
+    from pyspark.ml.linalg import Vectors
+
+    from postlens.operators.features import ActiveFeatures, KeptFeatures
+
+    vectors = [Vectors.sparse(50, [3, 9], [1.0, 2.0]), Vectors.sparse(50, [], []), Vectors.sparse(50, [9, 40], [5.0, 0.0])]
+    table = spark.createDataFrame([(v,) for v in vectors], ["tf"]).coalesce(1)
+    model = ActiveFeatures(inputCol="tf", outputCol="features").fit(table)
+    assert model.getOrDefault(model.indices) == [3, 9]
+    model.write().save(str(tmp_path / "kept"))
+    rows = KeptFeatures.load(str(tmp_path / "kept")).transform(table).collect()
+    assert [r["features"].toArray().tolist() for r in rows] == [[1.0, 2.0], [0.0, 0.0], [0.0, 5.0]]

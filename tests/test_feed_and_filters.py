@@ -1,5 +1,6 @@
 """Feed parsing, lookup responses, filters and subscriptions."""
 
+import datetime
 import json
 import os
 
@@ -210,3 +211,12 @@ def test_responses_must_be_standard_json(spark):
         "seq long, value string",
     )
     assert sorted(r["seq"] for r in feed.filter_available(lines).collect()) == [3]
+
+
+def test_a_line_holds_one_object_and_nothing_else(spark):
+    lines = ['{"text":"a"}{"text":"b"}', '{"text":"x","lang":"en"} x}', '{"text":"a"},{"text":"b"}', ' {"text":"good"} ']
+    table = spark.createDataFrame(
+        [(i, datetime.datetime(2026, 3, 2), v) for i, v in enumerate(lines)], "seq long, received_at timestamp, value string"
+    )
+    assert [r["text"] for r in feed.parse_posts(table).collect()] == ["good"]
+    assert [r["seq"] for r in feed.filter_available(table).collect()] == [3]

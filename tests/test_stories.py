@@ -148,3 +148,11 @@ def test_keyword_counts_on_generated_clusters(spark, posts, keyword, k):
     assert got == expected
     best = max(expected, key=lambda cn: (cn[1], -cn[0]))
     assert tuple(stories.keyword_top_cluster(counts).first()) == (best if best[1] else (0, 0))
+
+
+def test_matching_skips_passes_without_terms(spark):
+    from postlens.functions.matching import match_terms
+
+    texts = spark.createDataFrame([(i, f"see t{i}.") for i in range(50)], "id long, text string")
+    terms = spark.createDataFrame([(f"t{i}.",) for i in range(50)], "term string")
+    assert match_terms(spark, texts, terms, "id", terms_per_pass=3).count() == 50
