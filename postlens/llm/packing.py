@@ -9,7 +9,6 @@ ordered stream every ``window`` tokens fills every sequence but the last.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from postlens.llm.stored import run_folder, stored
-from postlens.llm.tokens import Pieces, load_tokenizer, read_definition, task_memory
+from postlens.llm.tokens import Pieces, encode_words, load_tokenizer, read_definition, task_memory
 from postlens.operators.ordering import running_sum
 
 # Tokens of the ordered stream that one sort handles.
@@ -28,6 +27,19 @@ SPAN = 1 << 20
 _TOGETHER = 4_000_000
 
 
+def _packed_words(definition: str, kind: str) -> Pieces:
+    """Words with their ids as bytes.  Rarer white space stays inside a word, where the
+    tokenizer finds it: Python's own split also takes control characters for white space."""
+    tokenizer = load_tokenizer(definition)
+
+    def encode(words: list[str]) -> list[bytes]:
+        ids, bounds = encode_words(tokenizer, words)
+        data, bounds = ids.astype(kind).tobytes(), (bounds * np.dtype(kind).itemsize).tolist()
+        return [data[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    return Pieces(lambda text: text.replace("\n", " ").split(" "), encode)
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, text_col: str = "text") -> DataFrame:
     """Replace the text by ``ids`` (packed little-endian, 2 or 4 bytes each) and ``n_tokens``.
 
@@ -39,9 +51,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, text_
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in carried), "ids binary, n_tokens long"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = "H" if kind == "<u2" else "I"
-        key = ("ids", hash(definition), kind)
-        pieces = task_memory(key, lambda: Pieces(load_tokenizer(definition), str.split, lambda e: array(code, e.ids).tobytes()))
+        pieces = task_memory(("ids", hash(definition), kind), lambda: _packed_words(definition, kind))
         end = np.array([end_id], kind).tobytes()
         for batch in batches:
             first = 0

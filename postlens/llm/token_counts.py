@@ -22,6 +22,12 @@ def whole_tokens(definition: str) -> list[str]:
     return [s for s, e in zip(strings, found) if len(e.ids) == 1]
 
 
+def _counted_pieces(definition: str, single: list[str]) -> Pieces:
+    tokenizer = load_tokenizer(definition)
+    merged = lambda pieces: map(len, tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+    return Pieces(BEFORE_SPACED_WORD.split, merged, dict.fromkeys(single, 1))
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, *, limit: int = 512, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -35,7 +41,7 @@ def count_tokens(
 
     def make():
         key = ("counts", hash(definition))
-        pieces = task_memory(key, lambda: Pieces(load_tokenizer(definition), BEFORE_SPACED_WORD.split, len, dict.fromkeys(single, 1)))
+        pieces = task_memory(key, lambda: _counted_pieces(definition, single))
 
         def count(text: str | None) -> tuple:
             n = sum(next(iter(pieces([text or ""]))))

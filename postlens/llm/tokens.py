@@ -13,11 +13,15 @@ import sys
 import types
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 # A piece starts at a space that stands before a visible character: byte-level
 # tokenizers keep that space with the word after it.
 BEFORE_SPACED_WORD = re.compile(r"(?= [!-~À-ɏ])")
 # Pieces that a worker remembers; beyond it the memory starts afresh.
 REMEMBERED = 1_000_000
+# New pieces encoded at a time.
+TOGETHER = 20_000
 
 
 def load_tokenizer(data: str):
@@ -47,11 +51,23 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
+def encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all words in a row, and where each word's ids begin (with a last end).
+
+    The words are encoded as one text, which is several times faster than one by one.
+    The tokenizer must treat white space as nothing but a boundary.
+    """
+    encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+    found = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+    return np.array(encoding.ids, np.int64), np.searchsorted(found, starts)
+
+
 class Pieces:
-    """Results per piece: known ones from memory, new ones encoded together."""
+    """Results per piece of text: known ones from memory, new ones from ``encode``, many at a time."""
 
-    def __init__(self, tokenizer, cut: Callable[[str], list[str]], result: Callable, known: dict | None = None):
-        self.tokenizer, self.cut, self.result = tokenizer, cut, result
+    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable], known: dict | None = None):
+        self.cut, self.encode = cut, encode
         self.start = known or {}
         self.known = dict(self.start)
 
@@ -61,6 +77,7 @@ class Pieces:
         if len(self.known) > REMEMBERED + len(self.start):
             self.known = dict(self.start)
         new = list(set().union(*cut).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, map(self.result, found)))
+        for i in range(0, len(new), TOGETHER):
+            some = new[i : i + TOGETHER]
+            self.known.update(zip(some, self.encode(some)))
         return [map(self.known.__getitem__, pieces) for pieces in cut]
