@@ -11,6 +11,8 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -174,6 +176,35 @@ def classifier_report(spark: SparkSession, folder: str, parallelism: int = 4) ->
     )
 
 
+def tune_classifier(spark: SparkSession, folder: str, strengths=(0.0, 0.001, 0.01, 0.1, 1.0), n_folds: int = 5,
+                    model_path: str | None = None, parallelism: int = 4) -> DataFrame:
+    """Choose the L2 strength of logistic regression by cross-validation on the training side.
+
+    ``reg_param, cv_accuracy, chosen, test_accuracy, n_train, n_test``.  Only the chosen
+    model, refitted on the whole training side, meets the test side; it is stored with
+    its text preparation.  Rows of one post share a fold; ties go to the greater strength.
+    """
+    split = Split(split_samples(spark, folder))
+    try:
+        model = classify.estimator("logistic_l2")
+        strengths = sorted(strengths, reverse=True)
+        search = CrossValidator(
+            estimator=model, estimatorParamMaps=[{model.regParam: s} for s in strengths], numFolds=n_folds,
+            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), foldCol="fold", parallelism=parallelism,
+        )
+        tuned = search.fit(split.train.withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(n_folds)).cast("int")))
+        chosen = tuned.bestModel.getRegParam()
+        n_train, test = split.train.count(), classify.accuracy(split.predict(tuned.bestModel)).first()
+        save_scoring_model(tuned.bestModel, model_path or session.job_dir(spark, "tuned_model"), split.slicer)
+    finally:
+        split.release()
+    rows = [(s, float(a), s == chosen, test["accuracy"] if s == chosen else None, n_train, test["n"])
+            for s, a in zip(strengths, tuned.avgMetrics)]
+    return spark.createDataFrame(
+        rows, "reg_param double, cv_accuracy double, chosen boolean, test_accuracy double, n_train bigint, n_test bigint"
+    )
+
+
 def save_scoring_model(model, path: str, slicer=None) -> PipelineModel:
     """Store a fitted classifier with its text preparation; returns the stored pipeline."""
     scoring = classify.scoring_model(model, slicer)

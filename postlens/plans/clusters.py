@@ -148,23 +148,37 @@ def topic_corpora_kmeans(spark: SparkSession, folder: str, names: list[str] | No
     return sinks.materialize(spark, out, f"{path}/results")
 
 
+def _genuine_recent(spark: SparkSession, folder: str, end, k: int, columns: list[str]) -> DataFrame:
+    """``id, text, created, cluster`` and ``columns`` of posts judged genuine in the 24 hours to ``end``."""
+    work = session.job_dir(spark, "genuine_recent")
+    posts = read_current_posts(spark, folder, ["id", "text", "created_at", *columns])
+    posts = posts.withColumn("created", created_time(F.col("created_at"))).drop("created_at")
+    end_col = F.lit(end).cast("timestamp") if end is not None else posts.select(F.max("created")).scalar()
+    keep = ["id", "text", "created", *columns]
+    recent = posts.where(
+        F.col("text").isNotNull() & F.col("created").between(end_col - F.expr("INTERVAL 24 HOURS"), end_col)
+    ).select(*keep)
+    scored = classify.score_text(served_model(spark, folder), recent, keep)
+    genuine = sinks.materialize(spark, scored.where(F.col("label") == 0).drop("label"), f"{work}/genuine")
+    _, assigned = kmeans_clusters(spark, genuine, k, keep=keep)
+    return assigned.drop("distance")
+
+
 def genuine_recent_stories(spark: SparkSession, folder: str, end=None, k: int = 8) -> DataFrame:
     """Stories among posts judged genuine from the 24 hours before ``end``: ``id, created, cluster``.
 
-    ``end`` defaults to the latest fetch time of the archive.
+    ``end`` defaults to the latest creation time in the current archive.
     """
-    work = session.job_dir(spark, "genuine_recent")
-    archive = read_table(spark, folder, "post_archive", ["fetched_at"])
-    end_col = F.lit(end).cast("timestamp") if end is not None else archive.select(F.max("fetched_at")).scalar()
-    posts = read_current_posts(spark, folder, ["id", "text", "created_at"]).where(F.col("text").isNotNull())
-    posts = posts.withColumn("created", created_time(F.col("created_at")))
-    recent = posts.where(
-        F.col("created").between(end_col - F.expr("INTERVAL 24 HOURS"), end_col)
-    ).select("id", "text", "created")
-    scored = classify.score_text(served_model(spark, folder), recent, ["id", "text", "created"])
-    genuine = sinks.materialize(spark, scored.where(F.col("label") == 0).drop("label"), f"{work}/genuine")
-    _, assigned = kmeans_clusters(spark, genuine, k, keep=["id", "created"])
-    return assigned.select("id", "created", "cluster")
+    return _genuine_recent(spark, folder, end, k, []).select("id", "created", "cluster")
+
+
+def story_digest(spark: SparkSession, folder: str, end=None, k: int = 8, out_path: str | None = None) -> DataFrame:
+    """One row on each story of ``genuine_recent_stories``, to brief journalists.
+
+    The posts with their story are written to ``out_path``.
+    """
+    posts = _genuine_recent(spark, folder, end, k, ["user", "retweet_count"])
+    return stories.digest(sinks.materialize(spark, posts, out_path or session.job_dir(spark, "story_digest")))
 
 
 def keyword_story_map(spark: SparkSession, folder: str, keyword: str = "I'm", n: int = 1000, k: int = 8,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens import session
-from postlens.sources import feed
+from postlens.sources import feed, sinks
 from postlens.sources.tables import read_table
 
 
@@ -45,6 +45,15 @@ def project_post_fields(spark: SparkSession, folder: str) -> DataFrame:
     return feed.project_post_fields(_lines(spark, folder))
 
 
+def refresh_archive(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the archive brought up to date from the feed: new posts in, deleted posts out.
+
+    The result has the columns of ``post_archive`` and one row per post id.
+    """
+    refreshed = feed.refreshed_archive(read_table(spark, folder, "post_archive"), _lines(spark, folder))
+    return sinks.materialize(spark, refreshed, out_path or session.job_dir(spark, "refreshed_archive"))
+
+
 def preview_posts(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` valid posts by id: ``seq, id, text``."""
     return feed.preview_posts(_lines(spark, folder), n)

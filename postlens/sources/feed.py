@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.sources.tables import POST, point_lat, point_lon
+from postlens.sources.tables import POST, POST_FIELDS, point_lat, point_lon
 
 # Declared schema of a lookup response: the post fields and the label some lists carry.
 RESPONSE = T.StructType(
@@ -24,6 +24,10 @@ KEPT_FIELDS = [
     "id", "text", "label", "created_at", "truncated", "user", "geo",
     "coordinates", "retweet_count", "favorite_count", "lang",
 ]
+# The notice that an author deleted a post.
+DELETION = T.StructType(
+    [T.StructField("delete", T.StructType([T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))]))]
+)
 # Read JSON as written by the standard: no single quotes, no NaN or Infinity.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The white space JSON allows around a document.
@@ -168,6 +172,29 @@ def project_post_fields(lines: DataFrame) -> DataFrame:
     return available.select("seq", *[F.col("post")[c].alias(c) for c in KEPT_FIELDS])
 
 
+def deleted_ids(lines: DataFrame) -> DataFrame:
+    """Ids of the posts that the feed says their authors deleted, each once: ``id``."""
+    notice = _only_object(F.col("value"), DELETION)
+    return lines.select(notice["delete"]["status"]["id"].alias("id")).where(F.col("id").isNotNull()).distinct()
+
+
+def refreshed_archive(archive: DataFrame, lines: DataFrame) -> DataFrame:
+    """The newest copy of each post from the archive and the feed, without deleted posts.
+
+    A feed copy counts as fetched when it was received.  Of copies fetched at the same
+    time a feed copy wins over an archived one, and the later line over the earlier.  A
+    deletion holds wherever it stands in the feed, so a second refresh changes nothing.
+    """
+    p, fetched = F.col("post"), archive.schema["fetched_at"].dataType
+    received = post_lines(lines).where(p["id"].isNotNull()).select(
+        *[p[c].alias(c) for c in POST_FIELDS], F.col("received_at").cast(fetched).alias("fetched_at"), "seq"
+    )
+    copies = archive.select(*POST_FIELDS, "fetched_at", F.lit(None).cast("long").alias("seq")).unionByName(received)
+    values = [c for c in [*POST_FIELDS, "fetched_at"] if c != "id"]
+    newest = copies.groupBy("id").agg(F.max_by(F.struct(*values), F.struct("fetched_at", "seq")).alias("newest"))
+    return newest.join(deleted_ids(lines), "id", "left_anti").select("id", "newest.*")
+
+
 def preview_posts(lines: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` valid posts by id, then seq."""
     posts = scan_json_posts(lines).where(F.col("id").isNotNull())
