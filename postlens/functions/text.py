@@ -95,20 +95,6 @@ def strip_retweet(tokens: Column | str) -> Column:
     return F.when(F.get(tokens, 0) == F.lit("rt"), F.slice(tokens, 3, F.size(tokens))).otherwise(tokens)
 
 
-def clean_stage_columns(text: Column | str) -> dict[str, Column]:
-    """The training cleaner stage by stage: normalized, folded, tokens, cut, kept."""
-    normalized = normalize_text(text)
-    folded = ascii_fold(normalized)
-    tokens = social_tokens(folded)
-    return {
-        "normalized": normalized,
-        "folded": folded,
-        "tokens": tokens,
-        "cut": strip_retweet(tokens),
-        "kept": F.size(tokens) > 0,
-    }
-
-
 def clean_tokens(text: Column | str) -> Column:
     """The cleaned token list of the training cleaner (before dropping empty posts)."""
     return strip_retweet(social_tokens(ascii_fold(normalize_text(text))))

@@ -21,7 +21,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens import session
 from postlens.functions.text import clean_tokens, space_tokens
+from postlens.sources.sinks import materialize
 
 CLASSIFIER_WIDTH = 1 << 18
 ALGORITHMS = ["logistic_l2", "logistic_lbfgs", "naive_bayes", "linear_svm"]
@@ -167,6 +169,9 @@ def naive_bayes_vocab(train: DataFrame, test: DataFrame) -> DataFrame:
         F.sum((F.col("label") == 0).cast("long")).alias("n0"),
         F.sum((F.col("label") == 1).cast("long")).alias("n1"),
     )
+    # Stored, so that the join below can split the rows of a frequent term.
+    spark = train.sparkSession
+    term_counts = materialize(spark, term_counts, session.job_dir(spark, "naive_bayes_terms"))
     # Class sizes, occurrence totals and the vocabulary size are three numbers; they
     # are computed once and enter the weights as constants.
     totals = train.agg(
@@ -183,15 +188,15 @@ def naive_bayes_vocab(train: DataFrame, test: DataFrame) -> DataFrame:
         (F.log(F.col("n0") + 1) - F.lit(math.log(occ0 + vocab) if vocab else 0.0)).alias("w0"),
         (F.log(F.col("n1") + 1) - F.lit(math.log(occ1 + vocab) if vocab else 0.0)).alias("w1"),
     )
-    # The score depends on the text alone: score each distinct text once.
-    texts = test.select("clean_text").distinct()
-    text_terms = texts.select("clean_text", F.explode(space_tokens("clean_text")).alias("term"))
-    sums = text_terms.join(weights, "term").groupBy("clean_text").agg(
+    # Keyed by id as well, so a text that many posts share stays spread.
+    texts = test.select("id", "clean_text").distinct()
+    text_terms = texts.select("id", "clean_text", F.explode(space_tokens("clean_text")).alias("term"))
+    sums = text_terms.join(weights, "term").groupBy("id", "clean_text").agg(
         F.sum("w0").alias("s0"), F.sum("w1").alias("s1")
     )
     prior0 = F.lit(math.log(rows0 + 1) - math.log(rows0 + rows1 + 2))
     prior1 = F.lit(math.log(rows1 + 1) - math.log(rows0 + rows1 + 2))
-    scored = test.join(sums, "clean_text", "left")
+    scored = test.join(sums, ["id", "clean_text"], "left")
     s0 = prior0 + F.coalesce(F.col("s0"), F.lit(0.0))
     s1 = prior1 + F.coalesce(F.col("s1"), F.lit(0.0))
     # Sums of logarithms depend on their order in the last bits; scores that differ

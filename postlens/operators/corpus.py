@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import clean_stage_columns
+from postlens.functions.text import ascii_fold, normalize_text, social_tokens, strip_retweet
 from postlens.sources.tables import POST_FIELDS, current_posts
 
 VALID_LABELS = (0, 1)
@@ -47,12 +47,15 @@ def build_labelled_corpus(label_list: DataFrame, archive: DataFrame) -> DataFram
 
 
 def clean_corpus_stages(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Each cleaning stage side by side for posts with non-null text."""
-    stages = clean_stage_columns(F.col("text"))
-    keep = keep or ["id"]
-    return posts.where(F.col("text").isNotNull()).select(
-        *keep, *[col.alias(name) for name, col in stages.items()]
-    )
+    """Each cleaning stage side by side for posts with non-null text.
+
+    The tokens pass through a generator of one element: Spark would repeat a plain
+    expression, and the fold inside it, in every later filter and column.
+    """
+    texts = posts.where(F.col("text").isNotNull()).select(*(keep or ["id"]), normalize_text("text").alias("normalized"))
+    folded = texts.withColumn("folded", ascii_fold("normalized"))
+    tokens = folded.select("*", F.explode_outer(F.array(social_tokens("folded"))).alias("tokens"))
+    return tokens.select("*", strip_retweet("tokens").alias("cut"), (F.size("tokens") > 0).alias("kept"))
 
 
 def clean_corpus(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -123,9 +123,9 @@ def topic_corpora_lda(spark: SparkSession, folder: str, k: int = 8, path: str |
     """Topic mix and dominant topic of every topical post; the model is stored and its topics described."""
     path = path or session.job_dir(spark, "topic_corpora_lda")
     rows = _topic_rows(spark, folder, f"{path}/rows")
-    model = cluster.lda_pipeline(k=k, width=TOPIC_WIDTH, min_doc_freq=5).fit(rows)
+    model = cluster.lda_pipeline(k=k, min_doc_freq=5, vocabulary=True).fit(rows)
     model.write().save(f"{path}/model")
-    model.stages[-1].describeTopics(10).write.parquet(f"{path}/topic_terms")
+    cluster.describe_topics(spark, model).write.parquet(f"{path}/topic_terms")
     return sinks.materialize(spark, cluster.topics(model, rows, ["row_no", "corpus"], k), f"{path}/topics")
 
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens import session
 from postlens.functions import text as tx
 from postlens.functions.dates import created_time
 from postlens.operators import corpus, features, filters
+from postlens.sources import sinks
 from postlens.sources.tables import WIDE_BOX, read_current_posts, read_table, with_point
 
 
@@ -86,10 +88,16 @@ def document_frequencies(spark: SparkSession, folder: str, min_doc_freq: int = 0
 
 
 def tf_idf(spark: SparkSession, folder: str, min_doc_freq: int = 0) -> DataFrame:
-    """Term counts weighted by idf: ``id, term, count, weight``."""
-    tf = term_frequencies(spark, folder)
+    """Term counts weighted by idf: ``id, term, count, weight``.
+
+    Counts and terms are stored first: posts are tokenized once, and a join of stored
+    tables lets Spark split the rows of a term that most posts hold.
+    """
+    work = session.job_dir(spark, "tf_idf")
+    tf = sinks.materialize(spark, term_frequencies(spark, folder), f"{work}/counts")
     n_docs = _texts(spark, folder).select(F.count(F.lit(1))).scalar()
-    return features.tf_idf(tf, features.document_frequencies(tf, n_docs, min_doc_freq))
+    terms = features.document_frequencies(tf, n_docs, min_doc_freq)
+    return features.tf_idf(tf, sinks.materialize(spark, terms, f"{work}/terms"))
 
 
 def filter_language(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:

@@ -49,3 +49,39 @@ def test_current_archive_reduction_combines_map_side(spark, sf001):
 def test_stop_words_are_a_hash_set_lookup(spark, sf001):
     plan = _plan(posts.remove_stop_words(spark, sf001))
     assert "INSET" in plan
+
+
+def test_each_post_is_folded_and_tokenized_once(spark, sf001):
+    plan = _plan(posts.clean_corpus(spark, sf001))
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_rows_of_a_frequent_term_are_split_in_the_join(spark, tmp_path):
+    from postlens.operators import features
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        counts = spark.range(0, 60000, 1, 8).selectExpr(
+            "id", "explode(array('common', concat('word', id % 5000))) AS term", "1L AS count"
+        )
+        counts.write.parquet(f"{tmp_path}/counts")
+        tf = spark.read.parquet(f"{tmp_path}/counts")
+        features.document_frequencies(tf, 60000).write.parquet(f"{tmp_path}/terms")
+        weighted = features.tf_idf(tf, spark.read.parquet(f"{tmp_path}/terms"))
+        assert len(weighted.collect()) == 120000
+        assert "skew=true" in _plan(weighted)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
