@@ -100,8 +100,9 @@ def write_bundles(pages: DataFrame, folder: str, *, id_col: str = "page_id", url
     """
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    holders = rows.groupBy("digest").agg(F.max("page").alias("holder"))
-    marked = rows.join(holders, "digest").select(
+    # Stored and merged, so that Spark can split the pages of a payload that many share.
+    holders = stored(rows.groupBy("digest").agg(F.max("page").alias("holder")), folder, "holders")
+    marked = rows.join(holders.hint("merge"), "digest").select(
         F.coalesce(F.col("page").cast("string"), F.lit("")).alias("page"), "url", F.col("html").cast("binary").alias("html"),
         F.when(~F.col("page").eqNullSafe(F.col("holder")), F.col("holder").cast("string")).alias("refers_to"),
     )
