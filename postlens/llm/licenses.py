@@ -13,28 +13,48 @@ from pyspark.sql import DataFrame
 
 from postlens.llm.tasks import map_values
 
+# Words between the parts of one notice; they name no other licence.
+_GAP = r"(?: (?!gnu\b|apache\b|mozilla\b|creative\b|mit\b|bsd\b|a?gpl|lgpl)\S+)"
+_VERSION = rf"{_GAP}{{0,12}}? (?:version |v[ .]?)(\d+(?:\.\d+)*)"
+_LATER = rf"{_VERSION}(?:\+|{_GAP}{{0,12}}? or(?: later|{_GAP}{{0,8}}? any later version)\b)"
+_LESSER = r"gnu (?:lesser|library|library or lesser) general public license"
 # Sentences of public licences and of the usual references to them, after normalising:
 # lower case, words and version numbers only.  A group in a pattern is the version.
 SENTENCES = {
-    "spdx": r"spdx license identifier ([a-z0-9.+ ]+)",
-    "apache": r".*licensed under the apache license version (\d(?:\.\d)?)\b.*",
-    "gpl-later": r".*gnu general public license.* version (\d(?:\.\d)?) .*or .*any later version.*",
-    "gpl": r".*gnu general public license,? ?(?:version|v) ?(\d(?:\.\d)?)\b.*",
-    "lgpl": r".*gnu lesser general public license,? ?(?:version|v) ?(\d(?:\.\d)?)\b.*",
-    "agpl": r".*gnu affero general public license,? ?(?:version|v) ?(\d(?:\.\d)?)\b.*",
-    "mpl": r".*subject to the terms of the mozilla public license v(?:ersion)? ?(\d(?:\.\d)?).*",
-    "cc": r".*licensed under (?:a )?(?:cc|creative commons) ((?:by|zero)(?: (?:nc|nd|sa))* \d(?:\.\d)?).*",
-    "mit": r".*(?:released|licensed|distributed) under the (?:terms of the )?mit license.*",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy.*",
-    "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies.*",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose.*",
-    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted.*",
-    "bsd-source": r"(?:1 )?redistributions of source code must retain the above copyright notice.*",
-    "bsd-binary": r"(?:2 )?redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-names": r"(?:3 )?neither the name of .* may be used to endorse or promote products.*",
-    "no-warranty": r"(?:this|the) software is provided (?:by .* )?as is.*",
+    # Full texts mention other licences, which do not apply to them.
+    "": r"^.*(?:secondary license means|the ordinary gnu general public license version).*",
+    "apache": r"(?:licensed|this file to you|released|distributed) under the (?:terms of the )?apache license (?:version |v[ .]?)(\d(?:\.\d)?)\b",
+    "apache-title": r"apache license version (\d\.\d) january 2004",
+    "apache-terms": r"license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9",
+    "gpl-later": rf"gnu general public license{_LATER}",
+    "gpl": rf"gnu general public license{_VERSION}\b",
+    "gpl-2-terms": r"this license applies to any program or other work which contains a notice placed by the copyright holder",
+    "gpl-terms": r"this license refers to version (\d) of the gnu general public license",
+    "lgpl-later": rf"{_LESSER}{_LATER}",
+    "lgpl": rf"{_LESSER}{_VERSION}\b",
+    "lgpl-2-terms": r"this license agreement applies to any software library which contains a notice placed by the copyright holder",
+    "lgpl-2.1-terms": r"this license agreement applies to any software library or other program which contains a notice placed by the copyright holder",
+    "lgpl-terms": r"this license refers to version (\d) of the gnu lesser general public license",
+    "agpl-later": rf"gnu affero general public license{_LATER}",
+    "agpl": rf"gnu affero general public license{_VERSION}\b",
+    "agpl-terms": r"this license refers to version (\d) of the gnu affero general public license",
+    "gnu-example": r"how to apply these terms to your new (?:programs|libraries)",
+    "mpl": r"(?:subject to|under) the (?:terms of the )?mozilla public license (?:version |v[ .]?)(\d(?:\.\d)?)\b",
+    "mpl-title": r"^mozilla public license version (\d\.\d)\b",
+    "mpl-terms": r"(?:modifications which|modifications that) you create or to which you contribute (?:are governed by|must be under) the terms of this license",
+    "cc": r"licensed under (?:a |the )?(?:cc|creative commons) ((?:by|zero|attribution)(?: (?:nc|nd|sa|noncommercial|noderivatives|noderivs|sharealike))* \d(?:\.\d)?)\b",
+    "mit": r"(?:released|licensed|distributed) under the (?:terms of the )?mit license",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
+    "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies",
+    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose",
+    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-source": r"redistributions of source code must retain the above copyright notice",
+    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
+    "bsd-names": r"neither the names? of(?: \S+){1,60}? may be used to endorse or promote products",
+    "no-warranty": r"(?:this|the) software is provided (?:by (?:\S+ ){1,60}?)?as is\b",
 }
-# Licence names by sequence of sentences; {} takes the version of the first one.
+# Licence names by sequence of sentences; {} takes the version of the first one.  A
+# sequence without a name is part of a licence's text and names none.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "no-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "no-warranty"]),
@@ -42,39 +62,73 @@ RULES = [
     ("ISC", ["isc-grant", "no-warranty"]),
     ("MIT", ["mit"]),
     ("Apache-{}", ["apache"]),
+    ("Apache-{}", ["apache-title"]),
+    ("Apache-2.0", ["apache-terms"]),
+    ("", ["gnu-example", "gpl-later"]),
+    ("", ["gnu-example", "lgpl-later"]),
+    ("", ["gnu-example", "agpl-later"]),
+    ("", ["gnu-example"]),
     ("GPL-{}-or-later", ["gpl-later"]),
     ("GPL-{}", ["gpl"]),
+    ("GPL-2", ["gpl-2-terms"]),
+    ("GPL-{}", ["gpl-terms"]),
+    ("LGPL-{}-or-later", ["lgpl-later"]),
     ("LGPL-{}", ["lgpl"]),
+    ("LGPL-2", ["lgpl-2-terms"]),
+    ("LGPL-2.1", ["lgpl-2.1-terms"]),
+    ("LGPL-{}", ["lgpl-terms"]),
+    ("AGPL-{}-or-later", ["agpl-later"]),
     ("AGPL-{}", ["agpl"]),
+    ("AGPL-{}", ["agpl-terms"]),
     ("MPL-{}", ["mpl"]),
+    ("MPL-{}", ["mpl-title", "mpl-terms"]),
+    ("", ["mpl-title"]),
     ("CC-{}", ["cc"]),
     ("{}", ["spdx"]),
 ]
-_HINT = re.compile("licen[sc]e|permission|redistribution|neither the name|as is", re.IGNORECASE)
-_END = re.compile(r"[.;:!?][\"')]*\s+|\n\s*\n")
-_KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
+_HINT = re.compile(r"licen[sc]e|permission|redistribution|neither\s+the\s+name|as\s+is|how\s+to\s+apply", re.IGNORECASE)
+# A version may follow "v." or stand in a paragraph of its own.
+_END = re.compile(r"(?<!\b[vV])[.:!?][\"')]*\s+|\n\s*\n(?!\s*[Vv]ersion\b)")
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
+# An SPDX tag holds an expression of licence names, which keep their case.
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.IGNORECASE)
+_SHORT = {"attribution": "by", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd", "sharealike": "sa"}
+_KNOWN = [(name, re.compile(rf"(?<!\S){pattern}")) for name, pattern in SENTENCES.items()]
 
 
-def sentence_ids(text: str) -> list[tuple[str, str]]:
-    """Identifier and version of each known sentence, in order."""
+def _known_sentences(text: str) -> list[tuple[str, str]]:
     found = []
-    for sentence in _END.split(text) if _HINT.search(text) else ():
+    for sentence in _END.split(text):
         if not _HINT.search(sentence):
             continue
         plain = " ".join(re.findall(r"[a-z0-9]+(?:\.[0-9]+)*\+?", sentence.lower()))
-        match = next(((name, m) for name, pattern in _KNOWN if (m := pattern.fullmatch(plain))), None)
-        if match:
-            found.append((match[0], (match[1][1] if match[1].re.groups else "").upper().replace(" ", "-")))
+        done = 0
+        for start, _, name, m in sorted((m.start(), i, name, m) for i, (name, p) in enumerate(_KNOWN) for m in p.finditer(plain)):
+            if start >= done:
+                done = m.end()
+                version = " ".join(_SHORT.get(w, w) for w in m[1].split()) if m.re.groups else ""
+                found += [(name, version.upper().replace(" ", "-"))] if name else []
     return found
 
 
+def sentence_ids(text: str) -> list[tuple[str, str]]:
+    """Identifier and version of each known sentence, in order."""
+    if not _HINT.search(text):
+        return []
+    found, at = [], 0
+    for tag in _SPDX.finditer(text):
+        found += [*_known_sentences(text[at : tag.start()]), ("spdx", re.sub("[()]", "", tag[1]).rstrip(".:"))]
+        at = tag.end()
+    return found + _known_sentences(text[at:])
+
+
 def license_names(sentences: list[tuple[str, str]]) -> list[str]:
     """Read a sequence of sentences with the rules; one that fits none is ``unknown``."""
     names, at = [], 0
     while at < len(sentences):
         ids = [name for name, _ in sentences[at:at + 5]]
         name, used = next(((n, len(rule)) for n, rule in RULES if ids[: len(rule)] == rule), ("unknown", 1))
-        names.append(name.format(sentences[at][1]))
+        names += [n for n in re.split(" +(?:AND|OR) +", name.format(sentences[at][1]), flags=re.IGNORECASE) if n]
         at += used
     return names
 
