@@ -33,17 +33,19 @@ _AROUND = re.compile(
     r"widget|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+_TALK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies))(?:$|[\s_-])", re.IGNORECASE)
 # An opening tag ends these open elements, as their end tags may be left out.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPE = frozenset("article aside blockquote body div dl footer form header html main nav ol section table td th ul".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "links", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "dropped", "hints", "chars", "links", "tags", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list = []
+        self.hints = ""
         self.chars = self.links = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -79,8 +81,10 @@ class _Tree(HTMLParser):
         hidden = any(k == "hidden" for k, _ in attrs)
         # An article's own header holds its headline.
         headline = tag == "header" and any(True for _ in self._above("article"))
-        dropped = self.at.dropped or hidden or (tag in DROPPED and not headline) or bool(hints and _AROUND.search(hints))
+        dropped = self.at.dropped or hidden or (tag in DROPPED and not headline)
         node = _Node(tag, self.at, dropped)
+        if hints and not dropped and not headline and _AROUND.search(hints):
+            node.hints = hints
         if not dropped:
             self.at.parts.append(node)
             self.nodes.append(node)
@@ -102,6 +106,43 @@ class _Tree(HTMLParser):
             self.at.parts.append(data)
 
 
+def _drop_around(nodes: list[_Node]) -> list[_Node]:
+    """Drop the elements whose class, id or role marks what surrounds an article; return the rest.
+
+    Such a word may also tell of an article's layout or subject.  So the main element,
+    articles and what holds most of the page's text stay, and so do headers in an
+    article.  An advertisement beside a short article does not.  Comments can be longer than their article: they go once it has begun.
+    """
+    if not any(n.hints for n in nodes):
+        return nodes
+    plain, marked = {id(n): 0 for n in nodes}, {id(n): n.tag in ("main", "article") for n in nodes}
+    for node in reversed(nodes):
+        plain[id(node)] += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        if node.parent is not None:
+            plain[id(node.parent)] += plain[id(node)] if node.tag != "a" else 0
+            marked[id(node.parent)] |= marked[id(node)]
+    begun, articles, inside = False, {}, {}
+    for node in nodes:
+        within = articles[id(node.parent)] if node.parent is not None else False
+        articles[id(node)] = within or node.tag == "article"
+        inside[id(node)] = node.tag in ("main", "article") or node.parent is not None and inside[id(node.parent)]
+        if node.parent is not None and node.parent.dropped:
+            node.dropped = True
+        elif node.hints and node.tag != "main":
+            beside = marked[id(nodes[0])] and not (marked[id(node)] or inside[id(node)])
+            most = 2 * plain[id(node)] > plain[id(nodes[0])] and not beside
+            own = node.tag == "article" and not within
+            if _TALK.search(node.hints):
+                node.dropped = not (own and most or (own or most) and not begun)
+            else:
+                hints = re.sub("header", "", node.hints, flags=re.IGNORECASE) if within else node.hints
+                node.dropped = not (own or most) and bool(_AROUND.search(hints))
+        begun = begun or not node.dropped and node.tag in ("h1", "h2")
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.dropped]
+    return [n for n in nodes if not n.dropped]
+
+
 def _measure(nodes: list[_Node]) -> None:
     for node in reversed(nodes):
         node.chars += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
@@ -143,9 +184,10 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    body = tree.nodes[0]
-    _measure(tree.nodes)
-    chosen = _main_nodes(body, tree.nodes)
+    nodes = _drop_around(tree.nodes)
+    body = nodes[0]
+    _measure(nodes)
+    chosen = _main_nodes(body, nodes)
     blocks: list[list[str]] = [[]]
     stack = [(body, False, iter(body.parts))]
     stack[0] = (body, id(body) in chosen, stack[0][2])
