@@ -2,8 +2,10 @@
 
 The density of a node is its characters per tag, lowered where links hold much of the
 text.  The node whose children have the largest densities in sum is the centre of the
-main text; parts beside its path to the body belong to it when they are as dense as the
-sparsest node on that path and hold more text than links.
+main text.  The article or main element around it is main text as a whole, or else the
+element that holds both its headline and the centre: headlines and short sections are too
+sparse to be told by density.  Parts beside the path from there to the body belong to it
+when they are as dense as the sparsest node on that path and hold more text than links.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ _SCOPE = frozenset("article aside blockquote body div dl footer form header html
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "hints", "chars", "links", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "dropped", "hints", "chars", "links", "tags", "link_tags", "density", "total", "level")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
@@ -48,6 +50,8 @@ class _Node:
         self.hints = ""
         self.chars = self.links = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
+        # The highest headline in the subtree; 3 stands for none.
+        self.level = {"h1": 1, "h2": 2}.get(tag, 3)
 
 
 class _Tree(HTMLParser):
@@ -153,6 +157,7 @@ def _measure(nodes: list[_Node]) -> None:
             node.parent.links += node.links
             node.parent.tags += node.tags + 1
             node.parent.link_tags += node.link_tags
+            node.parent.level = min(node.parent.level, node.level)
     body = nodes[0]
     for node in nodes:
         if node.chars:
@@ -164,19 +169,37 @@ def _measure(nodes: list[_Node]) -> None:
             node.parent.total += node.density
 
 
-def _main_nodes(body: _Node, nodes: list[_Node]) -> set[int]:
-    """The nodes whose whole subtrees are main text."""
+def _is_links(node: _Node) -> bool:
+    return node.tag in _SCOPE and node.chars > 0 and 2 * node.links >= node.chars
+
+
+def _main_nodes(nodes: list[_Node]) -> tuple[set[int], set[int]]:
+    """The nodes whose whole subtrees are main text, and those inside them that are not."""
     centre = max(nodes, key=lambda n: n.total)
     path, node = [centre], centre
     while node.parent is not None:
         node = node.parent
         path.append(node)
     threshold = min(n.density for n in path)
-    chosen = {id(centre)}
-    for above, below in zip(path[1:], path):
-        beside = (p for p in above.parts if isinstance(p, _Node) and p is not below)
-        chosen.update(id(p) for p in beside if p.density >= threshold and 2 * p.links < p.chars)
-    return chosen
+    beside = [[p for p in above.parts if isinstance(p, _Node)] for above in path[1:]]
+    articles = [i for i, n in enumerate(path) if n.tag == "article"]
+    mains = [i for i, n in enumerate(path) if n.tag == "main"]
+    top = articles[-1] if articles else mains[0] if mains else 0
+    chosen = set()
+    for i in range(top, len(path) - 1):
+        before = beside[i][: next(k for k, p in enumerate(beside[i]) if p is path[i])]
+        headline = next((k for k, p in enumerate(before) if p.level < path[i].level and not _is_links(p)), None)
+        if headline is not None:
+            if articles or mains or i + 2 == len(path):
+                chosen.update(id(p) for p in before[headline:] if not _is_links(p))
+            else:
+                top = i + 1
+            break
+    chosen.add(id(path[top]))
+    left = set() if articles else {id(p) for parts, below in zip(beside[:top], path) for p in parts if p is not below and _is_links(p)}
+    for parts, below in zip(beside[top:], path[top:]):
+        chosen.update(id(p) for p in parts if p is not below and p.density >= threshold and 2 * p.links < p.chars)
+    return chosen, left
 
 
 def main_text(html: str) -> str:
@@ -187,7 +210,7 @@ def main_text(html: str) -> str:
     nodes = _drop_around(tree.nodes)
     body = nodes[0]
     _measure(nodes)
-    chosen = _main_nodes(body, nodes)
+    chosen, left = _main_nodes(nodes)
     blocks: list[list[str]] = [[]]
     stack = [(body, False, iter(body.parts))]
     stack[0] = (body, id(body) in chosen, stack[0][2])
@@ -206,7 +229,7 @@ def main_text(html: str) -> str:
                 blocks.append([])
             elif part.tag in ("td", "th"):
                 blocks[-1].append(" ")
-            stack.append((part, inside or id(part) in chosen, iter(part.parts)))
+            stack.append((part, (inside or id(part) in chosen) and id(part) not in left, iter(part.parts)))
     texts = (" ".join("".join(b).split()) for b in blocks)
     return "\n\n".join(t for t in texts if t)
 
