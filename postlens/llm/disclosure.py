@@ -1,11 +1,11 @@
 """Remove personal data, and the words that give it away.
 
 Patterns find the data itself: e-mail and IP addresses, card and phone numbers.  Each
-value is a protected entity.  The corpus then tells how strongly a word near an entity
-discloses it: their pointwise mutual information as a share of the entity's own
-information is 1 when the word occurs only beside that entity.  Words at or above the
-threshold are generalised (digits masked) or removed wherever they stand in a document
-that holds the entity.
+value is a protected entity.  The corpus then tells how strongly a word discloses an
+entity: their pointwise mutual information over whole documents, as a share of the
+entity's own information, nears 1 when the word occurs only in documents that hold the
+entity.  Words at or above the threshold are generalised (digits masked) or removed
+wherever they stand in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 from dataclasses import dataclass
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.stored import row_key, run_folder, stored
@@ -34,13 +34,17 @@ _TERM = re.compile(TERM)
 
 @dataclass(frozen=True)
 class Disclosure:
-    """``near``: characters on either side of an entity that count as its context.
-    ``contexts``: different contexts that must show word and entity together; copies of a
-    passage are one context.  ``threshold``: share of the entity's information."""
+    """``threshold``: share of the entity's information.  ``smoothing``: how many further
+    documents with the word are assumed, which hold the entity as often as any other; they
+    keep few observations from counting as certainty."""
 
-    near: int = 60
-    contexts: int = 3
     threshold: float = 0.9
+    smoothing: float = 1.0
+
+
+# Rows and words that a join needs are first told by buckets of their hashes, so that what
+# is broadcast stays bounded and little else is shuffled.
+BUCKETS = 1 << 22
 
 
 def _emails(text: str):
@@ -79,52 +83,44 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _contexts(near: int):
-    """For each text: entity, word and context of every word near an entity, as parallel lists."""
+def _holdings(text: str | None) -> tuple:
+    """The distinct entities of a text and, if it has any, its distinct words."""
+    spans = personal_spans(text or "")
+    entities = {xxhash.xxh3_64_intdigest(f"{kind}:{text[start:end].lower()}") >> 1 for start, kind, end in spans}
+    return list(entities), list(set(_TERM.findall(text.lower()))) if entities else []
 
-    def contexts(text: str | None) -> tuple:
-        entities, terms, places = [], [], []
-        spans = personal_spans(text or "")
-        inside = [(s, e) for s, _, e in spans]
-        for start, kind, end in spans:
-            entity = xxhash.xxh3_64_intdigest(f"{kind}:{text[start:end].lower()}") >> 1
-            low, high = max(0, start - near), end + near
-            around = [m for m in _TERM.finditer(text, low, high) if not any(s < m.end() and m.start() < e for s, e in inside)]
-            # Words cut by the edge of the context are left out.
-            around = [m for m in around if (m.start() > low or not low) and (m.end() < high or high >= len(text))]
-            words = [m[0].lower() for m in around]
-            place = xxhash.xxh3_64_intdigest("\n".join(words)) >> 1
-            for word in set(words):
-                entities.append(entity)
-                terms.append(word)
-                places.append(place)
-        return entities, terms, places
 
-    return contexts
+def _bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS))
 
 
 def disclosing_terms(texts: DataFrame, rules: Disclosure) -> DataFrame | None:
-    """``_row, terms`` for documents ``_row, _text`` with words that disclose their entities.
+    """``_row, terms`` for documents ``_row, _text`` with words that disclose an entity.
 
-    None when no word of the corpus accompanies an entity in enough contexts.
+    None when no document holds an entity.
     """
     folder = run_folder(texts.sparkSession, "disclosure")
-    results = {"entities": "array<long>", "terms": "array<string>", "places": "array<long>"}
-    seen = map_values(texts, "_text", results, lambda: _contexts(rules.near)).where(F.size("entities") > 0)
-    seen = seen.select("_row", F.explode(F.arrays_zip("entities", "terms", "places")).alias("x"))
-    seen = stored(seen.select("_row", F.col("x.entities").alias("entity"), F.col("x.terms").alias("term"), F.col("x.places").alias("place")), folder, "seen")
-    pairs = seen.groupBy("entity", "term").agg(F.count_distinct("place").alias("contexts"), F.count("*").alias("together"))
-    pairs = stored(pairs.where(F.col("contexts") >= rules.contexts), folder, "pairs")
-    if pairs.isEmpty():
+    seen = map_values(texts, "_text", {"entities": "array<long>", "terms": "array<string>"}, lambda: _holdings)
+    seen = stored(seen.where(F.size("entities") > 0), folder, "seen")
+    if seen.isEmpty():
         return None
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("_text"), F.lit(TERM), F.lit(0))).alias("term"))
+    # Entities of the same documents have the same scores, so each set of documents counts once.
+    holds = seen.select("_row", F.explode("entities").alias("entity"))
+    low, high = F.pmod("_row", F.lit(1 << 31)), F.shiftrightunsigned("_row", 33)
+    sets = holds.groupBy("entity").agg(F.count("*").alias("n"), F.sum(low).alias("low"), F.sum(high).alias("high"))
+    sets = holds.join(sets, "entity").select("_row", "n", "low", "high").distinct()
+    pairs = seen.select("_row", "terms").join(sets, "_row").select("n", "low", "high", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("n", "low", "high", "term").agg(F.count("*").alias("together"))
+    # The words of a set of documents differ only in how often they occur together.
+    pairs = pairs.select("n", "together", "term").distinct()
+    words = texts.select("_row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(TERM), F.lit(0)))).alias("term"))
     counts = words.groupBy("term").count()
-    total = F.lit(float(counts.agg(F.sum("count")).first()[0]))
-    entities = seen.groupBy("entity").agg(F.count_distinct("_row", "place").alias("n"))
+    total = F.lit(float(texts.count()))
     # PMI(entity; word) / information(entity) = 1 - log p(entity | word) / log p(entity)
-    share = 1 - F.log(F.least(F.lit(1.0), F.col("together") / F.col("count"))) / F.log(F.col("n") / total)
-    strong = pairs.join(counts, "term").join(entities, "entity").where(share >= rules.threshold)
-    found = seen.join(strong.select("entity", "term"), ["entity", "term"])
+    known = (F.col("together") + rules.smoothing * F.col("n") / total) / (F.col("count") + rules.smoothing)
+    strong = pairs.where(F.col("n") < total).join(counts, "term").where(1 - F.log(known) / F.log(F.col("n") / total) >= rules.threshold)
+    strong = stored(strong.select("term").distinct(), folder, "strong")
+    found = seen.select("_row", F.explode("terms").alias("term")).join(strong, "term")
     return stored(found.groupBy("_row").agg(F.sort_array(F.collect_set("term")).alias("terms")), folder, "terms")
 
 
@@ -167,8 +163,14 @@ def _with_terms(docs: DataFrame, id_col: str, text_col: str, rules: Disclosure)
     keyed = docs.withColumn("_row", row_key(id_col, text_col))
     terms = disclosing_terms(keyed.select("_row", F.col(text_col).alias("_text")), rules)
     none = F.lit(None).cast("array<string>")
-    keyed = keyed.withColumn("terms", none) if terms is None else keyed.join(terms.withColumnRenamed("terms", "_terms"), "_row", "left").withColumnRenamed("_terms", "terms")
-    return keyed.withColumn("_value", F.struct(F.col(text_col).alias("text"), "terms")).drop("_row", "terms")
+    if terms is None:
+        keyed = keyed.withColumn("_terms", none)
+    else:
+        some = F.broadcast(terms.select(_bucket("_row").alias("_bucket")).distinct())
+        keyed = keyed.withColumn("_bucket", _bucket("_row"))
+        treated = keyed.join(some, "_bucket", "left_semi").join(terms.withColumnRenamed("terms", "_terms"), "_row", "left")
+        keyed = treated.unionByName(keyed.join(some, "_bucket", "left_anti").withColumn("_terms", none)).drop("_bucket")
+    return keyed.withColumn("_value", F.struct(F.col(text_col).alias("text"), F.col("_terms").alias("terms"))).drop("_row", "_terms")
 
 
 def find_personal_data(docs: DataFrame, rules: Disclosure = Disclosure(), *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
