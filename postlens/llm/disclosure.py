@@ -5,7 +5,7 @@ value is a protected entity.  The corpus then tells how strongly a word disclose
 entity: their pointwise mutual information over whole documents, as a share of the
 entity's own information, nears 1 when the word occurs only in documents that hold the
 entity.  Words at or above the threshold are generalised (digits masked) or removed
-wherever they stand in a document that holds the entity.
+wherever they stand, also in documents without the entity, which they would reveal there.
 """
 
 from __future__ import annotations
@@ -119,8 +119,15 @@ def disclosing_terms(texts: DataFrame, rules: Disclosure) -> DataFrame | None:
     # PMI(entity; word) / information(entity) = 1 - log p(entity | word) / log p(entity)
     known = (F.col("together") + rules.smoothing * F.col("n") / total) / (F.col("count") + rules.smoothing)
     strong = pairs.where(F.col("n") < total).join(counts, "term").where(1 - F.log(known) / F.log(F.col("n") / total) >= rules.threshold)
-    strong = stored(strong.select("term").distinct(), folder, "strong")
-    found = seen.select("_row", F.explode("terms").alias("term")).join(strong, "term")
+    held = seen.select("_row", F.explode("terms").alias("term"))
+    inside = held.groupBy("term").agg(F.count("*").alias("held"))
+    strong = strong.select("term", "count").distinct().join(inside, "term").select("term", (F.col("count") > F.col("held")).alias("outside"))
+    strong = stored(strong, folder, "strong")
+    # Only words that also stand in documents without any entity are looked for in all documents.
+    outside = strong.where("outside").select("term")
+    some = F.broadcast(outside.select(_bucket("term").alias("_bucket")).distinct())
+    found = words.withColumn("_bucket", _bucket("term")).join(some, "_bucket", "left_semi").join(outside, "term").select("_row", "term")
+    found = found.unionByName(held.join(strong, "term").select("_row", "term"))
     return stored(found.groupBy("_row").agg(F.sort_array(F.collect_set("term")).alias("terms")), folder, "terms")
 
 
