@@ -1,4 +1,5 @@
-"""Jobs over a folder of Parquet tables: ``documents``, ``benchmark``, ``pages``, ``conversations``.
+"""Jobs over a folder of Parquet tables: ``documents``, ``benchmark``, ``pages``, ``conversations``,
+``embeddings``.
 
 Each job applies one operator of this subpackage with production settings to its whole
 table and returns a row per document, page, piece or conversation.
@@ -6,12 +7,13 @@ table and returns a row per document, page, piece or conversation.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import benchmark_index, chat_format, disclosure, licenses, main_text, packing, token_counts as counts, warc
+from postlens.llm import benchmark_index, chat_format, disclosure, licenses, main_text, packing, token_counts as counts, vector_codes, warc, word_table
 from postlens.llm.near_duplicates import Similarity, near_duplicates
 from postlens.llm.repetition import repetition_measures
 
@@ -74,3 +76,21 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Training examples of all conversations, summed up per conversation from the output."""
     return chat_format.read_examples(chat_format.prefix_examples(_table(spark, folder, "conversations")))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as 16 codebook entries, and what the code loses; a checksum stands for the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    checksum = hashlib.sha256(vector_codes.codebook_text(codebooks).encode()).hexdigest()
+    return coded.select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256")
+    )
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to, as checksums."""
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    encoded = word_table.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    summed = encoded.withColumn("n_tokens", F.expr("length(ids) div 4")).withColumn("ids_sha256", F.sha2("ids", 256))
+    decoded = word_table.decode_ids(summed, tokenizer)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

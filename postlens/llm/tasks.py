@@ -15,6 +15,9 @@ _ARROW = {
     "binary": pa.binary(),
     "array<long>": pa.list_(pa.int64()),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<start:long,length:long,period:long>>": pa.list_(
+        pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
+    ),
 }
 
 
