@@ -1,9 +1,9 @@
 """Stories and topics: k-means, LDA and Gaussian mixtures over post text features.
 
 Fits use ``pyspark.ml``.  Feature frames are persisted before repeated fits and
-released afterwards.  Per-post distances to the assigned centre are computed by an
-Arrow-batched UDF over the sparse feature vectors against broadcast centres, which
-hold only their non-zero entries (at most k x width values, fixed by the model).
+released afterwards.  Distances to the assigned centre are computed for whole Arrow
+batches of feature vectors against broadcast centres, which hold only their non-zero
+entries (at most k x width values, fixed by the model).
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
 from pyspark.ml.feature import IDF, PCA, CountVectorizer, HashingTF, Normalizer
@@ -67,48 +68,47 @@ def cluster_with_pipeline(posts: DataFrame, pipeline: Pipeline | str) -> tuple[P
     return model, model.transform(posts)
 
 
-def _centre_table(model) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
-    table = {}
-    for c, centre in enumerate(model.clusterCenters()):
-        centre = np.asarray(centre, dtype=np.float64)
-        idx = np.flatnonzero(centre).astype(np.int64)
-        vals = centre[idx]
-        table[c] = (idx, vals, float(vals @ vals))
-    return table
+def _centre_entries(model) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The non-zero entries of all centres: keys (centre times width plus position), values; squared lengths; width."""
+    centres = [np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]
+    width = max(len(c) for c in centres)
+    at = [np.flatnonzero(c) for c in centres]
+    keys = np.concatenate([i * width + a for i, a in enumerate(at)]).astype(np.int64)
+    values = np.concatenate([c[a] for c, a in zip(centres, at)])
+    return keys, values, np.array([c @ c for c in centres]), width
+
+
+def _vector_entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position and value of every stored entry of a batch of vectors, dense or sparse."""
+    values = vectors.field("values")
+    lengths = pc.fill_null(pc.list_value_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    rows = np.repeat(np.arange(len(vectors)), lengths)
+    positions = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    sparse = vectors.field("type").to_numpy(zero_copy_only=False)[rows] == 0
+    positions[sparse] = vectors.field("indices").flatten().to_numpy(zero_copy_only=False)
+    return rows, positions, values.flatten().to_numpy(zero_copy_only=False)
 
 
 def distance_column(spark, kmeans_model, features: str = "features", cluster: str = "cluster") -> Column:
     """Euclidean distance of each row's features to the centre of its assigned cluster.
 
-    A pandas UDF: Arrow hands over each batch of vectors as their index and value
-    arrays, and only a row's non-zero entries meet the broadcast centre entries.
+    Each Arrow batch is computed at once: the entries of all its vectors are looked up among
+    the broadcast non-zero entries of the centres.
     """
-    centres = spark.sparkContext.broadcast(_centre_table(kmeans_model))
-
-    def one(kind, indices, values, c):
-        idx, vals, norm2 = centres.value[int(c)]
-        xv = np.asarray(values, dtype=np.float64)
-        if kind == 1:  # a dense vector: every position is present
-            xi = np.flatnonzero(xv)
-            xv = xv[xi]
-        else:
-            xi = np.asarray(indices, dtype=np.int64)
-        pos = np.searchsorted(idx, xi)
-        pos_ok = pos < len(idx)
-        hit = np.zeros(len(xi), dtype=bool)
-        hit[pos_ok] = idx[pos[pos_ok]] == xi[pos_ok]
-        dot = float(xv[hit] @ vals[pos[hit]]) if hit.any() else 0.0
-        return float(np.sqrt(max(float(xv @ xv) - 2.0 * dot + norm2, 0.0)))
-
-    @F.pandas_udf(T.DoubleType())
-    def dist(vectors: pd.DataFrame, clusters: pd.Series) -> pd.Series:
-        return pd.Series(
-            [one(k, i, v, c) for k, i, v, c in
-             zip(vectors["type"], vectors["indices"], vectors["values"], clusters)],
-            dtype="float64",
-        )
-
-    return dist(F.col(features), F.col(cluster))
+    shared = spark.sparkContext.broadcast(_centre_entries(kmeans_model))
+
+    @F.arrow_udf(T.DoubleType())
+    def distance(vectors: pa.Array, clusters: pa.Array) -> pa.Array:
+        keys, centre_values, norms, width = shared.value
+        rows, positions, values = _vector_entries(vectors)
+        assigned = clusters.to_numpy(zero_copy_only=False).astype(np.int64)
+        wanted = assigned[rows] * width + positions
+        found = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+        met = np.where(keys[found] == wanted, centre_values[found], 0.0) if len(keys) else 0.0
+        squared = np.bincount(rows, values * (values - 2.0 * met), len(vectors)) + norms[assigned]
+        return pa.array(np.sqrt(np.maximum(squared, 0.0)))
+
+    return distance(F.col(features), F.col(cluster))
 
 
 def assign(spark, model: PipelineModel, posts: DataFrame, keep: list[str], with_distance: bool = True) -> DataFrame:
@@ -120,6 +120,19 @@ def assign(spark, model: PipelineModel, posts: DataFrame, keep: list[str], with_
     return out.select(*cols)
 
 
+def log_fit(assigned: DataFrame, label: str = "clusters") -> tuple[list[tuple[int, int]], float]:
+    """Log and return the posts per cluster and the cost of a fit: its summed squared distances.
+
+    The cost is that of the centres the fit ended with.  The training summary of a fit that
+    stopped at its last iteration still has the cost of the centres before.
+    """
+    squared = F.sum(F.col("distance") * F.col("distance"))
+    rows = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), squared.alias("cost")).orderBy("cluster").collect()
+    sizes, cost = [(r["cluster"], r["n"]) for r in rows], float(sum(r["cost"] for r in rows))
+    log.info("%s: cost %s, posts per cluster %s", label, cost, sizes)
+    return sizes, cost
+
+
 def log_cluster_sizes(assigned: DataFrame, label: str = "clusters") -> list[tuple[int, int]]:
     """Log posts per cluster (k rows reach the driver) and return them."""
     sizes = [(r["cluster"], r["n"]) for r in cluster_sizes(assigned).orderBy("cluster").collect()]

@@ -15,7 +15,7 @@ from pyspark.storagelevel import StorageLevel
 
 from postlens import session
 from postlens.functions.dates import created_time
-from postlens.operators import classify, cluster, stories
+from postlens.operators import classify, cluster, request_maps, stories
 from postlens.operators.features import TOPIC_WIDTH
 from postlens.plans.classifiers import served_model
 from postlens.plans.corpus import DEFAULT_CORPORA
@@ -55,7 +55,7 @@ def kmeans_tfidf(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     posts = _geo_posts(spark, folder, f"{work}/posts")
     _, assigned = kmeans_clusters(spark, posts, k)
     assigned = sinks.materialize(spark, assigned, f"{work}/assigned")
-    cluster.log_cluster_sizes(assigned, "kmeans_tfidf")
+    cluster.log_fit(assigned, "kmeans_tfidf")
     return assigned
 
 
@@ -64,7 +64,9 @@ def kmeans_tf(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     work = session.job_dir(spark, "kmeans_tf")
     posts = _geo_posts(spark, folder, f"{work}/posts")
     _, assigned = kmeans_clusters(spark, posts, k, weighting="tf")
-    return sinks.materialize(spark, assigned, f"{work}/assigned")
+    assigned = sinks.materialize(spark, assigned, f"{work}/assigned")
+    cluster.log_fit(assigned, "kmeans_tf")
+    return assigned
 
 
 def elbow_curve(spark: SparkSession, folder: str, ks=range(2, 11)) -> DataFrame:
@@ -206,6 +208,28 @@ def keyword_story_map(spark: SparkSession, folder: str, keyword: str = "I'm", n:
     return markers
 
 
+def keyword_story_map_for_requests(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The story map of every logged request: its posts, clustered by themselves and coloured for its term.
+
+    Returns ``request_id, id, lat, lon, label, cluster, color, popup`` and writes a map layer
+    per request under ``out_path``.  Each post is scored once, however many requests gather it.
+    """
+    work = session.job_dir(spark, "request_maps")
+    posts = read_geotagged_posts(spark, folder, ["created_at"]).withColumn("created", created_time(F.col("created_at")))
+    scored = classify.score_text(served_model(spark, folder), posts, ["id", "text", "lon", "lat", "created"])
+    scored = sinks.materialize(spark, scored, f"{work}/scored")
+    columns = ["request_id", "term", "k", "n_posts", "requested_at"]
+    requests = request_maps.with_defaults(read_table(spark, folder, "story_requests", columns))
+    gathered = request_maps.next_posts(scored, requests).drop("created", "requested_at")
+    clustered = request_maps.cluster_requests(sinks.materialize(spark, gathered, f"{work}/gathered"))
+    markers = request_maps.mark_requests(clustered).select(
+        "request_id", "id", "lat", "lon", "label", "cluster", "color", "popup"
+    )
+    markers = sinks.materialize(spark, markers, f"{work}/markers")
+    sinks.sink_map_layers(markers, out_path or f"{work}/layers", "request_id")
+    return markers
+
+
 def story_timeline(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """Posts per story per creation day, to follow each story over time: ``cluster, day, n``.
 

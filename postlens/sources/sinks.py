@@ -75,3 +75,8 @@ def sink_map_layer(spark: SparkSession, markers: DataFrame, path: str) -> DataFr
     """Write one GeoJSON point feature per line; return the lines parsed back."""
     map_features(markers).write.mode("errorifexists").text(path)
     return parse_map_features(spark.read.text(path))
+
+
+def sink_map_layers(markers: DataFrame, path: str, by: str) -> None:
+    """Write one map layer per value of ``by``, each in a folder of its own (``by=value``)."""
+    map_features(markers, by).write.mode("errorifexists").partitionBy(by).text(path)

@@ -170,3 +170,29 @@ def test_kept_features_hold_the_same_values(spark, tmp_path):
     model.write().save(str(tmp_path / "kept"))
     rows = KeptFeatures.load(str(tmp_path / "kept")).transform(table).collect()
     assert [r["features"].toArray().tolist() for r in rows] == [[1.0, 2.0], [0.0, 0.0], [0.0, 5.0]]
+
+
+def test_cost_of_a_fit_that_stops_early_belongs_to_its_last_centres(spark):
+    rng = np.random.default_rng(4)
+    # Made-up posts that need more than one iteration.
+    rows = [(i, " ".join(f"w{x}" for x in rng.integers(0, 25, 6))) for i in range(400)]
+    posts = spark.createDataFrame(rows, "id long, text string")
+    model = cluster.kmeans_pipeline(k=6, weighting="tf", max_iter=1).fit(posts)
+    assigned = cluster.assign(spark, model, posts, ["id", "features"])
+    sizes, cost = cluster.log_fit(assigned)
+    centres = np.array(model.stages[-1].clusterCenters())
+    away = [((centres - r["features"].toArray()) ** 2).sum(axis=1).min() for r in assigned.collect()]
+    assert np.isclose(cost, sum(away)) and sum(n for _, n in sizes) == 400
+    assert cost < model.stages[-1].summary.trainingCost
+
+
+def test_distances_of_dense_sparse_and_empty_vectors(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.linalg import Vectors
+
+    vectors = [Vectors.dense([1.0, 0.0, 2.0]), Vectors.sparse(3, [2], [5.0]), Vectors.sparse(3, [], []), Vectors.dense([0.0, 7.0, 0.0])]
+    table = spark.createDataFrame([(v,) for v in vectors], ["features"]).coalesce(1)
+    model = KMeans(k=2, seed=1, predictionCol="cluster").fit(table)
+    for r in model.transform(table).withColumn("distance", cluster.distance_column(spark, model)).collect():
+        centre = model.clusterCenters()[r["cluster"]]
+        assert np.isclose(r["distance"], np.linalg.norm(r["features"].toArray() - centre))

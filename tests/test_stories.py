@@ -156,3 +156,24 @@ def test_matching_skips_passes_without_terms(spark):
     texts = spark.createDataFrame([(i, f"see t{i}.") for i in range(50)], "id long, text string")
     terms = spark.createDataFrame([(f"t{i}.",) for i in range(50)], "term string")
     assert match_terms(spark, texts, terms, "id", terms_per_pass=3).count() == 50
+
+
+def test_counts_of_matches_do_not_grow_with_the_posts(spark):
+    from postlens.functions.matching import _counts, count_matches
+
+    # Made-up posts: ever more of them, with the same two terms.
+    def batches(n):
+        import pyarrow as pa
+
+        for _ in range(n):
+            yield pa.RecordBatch.from_arrays([pa.array(["rain and sun"] * 100), pa.array([[0, i % 3] for i in range(100)])], names=["text", "places"])
+
+    pairs = [("", 0), ("rain", 0), ("rain", 1), ("sun", 1)]
+    for n in (1, 20):
+        out = [r for part in _counts(batches(n), pairs) for r in part.to_pylist()]
+        assert len(out) == 8 and sum(r["n"] for r in out) == 400 * n
+    texts = spark.createDataFrame([("ab", [0]), ("b", [1]), (None, [1])], "text string, places array<int>")
+    wanted = spark.createDataFrame([("a", 0), ("b", 0), ("", 0), (None, 0), ("q", 0)], "term string, split int")
+    for terms_per_pass in (1, 100):
+        got = sorted(tuple(r) for r in count_matches(spark, texts, wanted, terms_per_pass).collect())
+        assert got == [("", 0, 0, 1), ("", 0, 1, 1), ("a", 0, 0, 1), ("b", 0, 0, 1), ("b", 0, 1, 1)]
