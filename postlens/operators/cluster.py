@@ -15,15 +15,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
-from pyspark.ml.feature import IDF, PCA, CountVectorizer, HashingTF, Normalizer
+from pyspark.ml.clustering import LDA, GaussianMixture, KMeans, LDAModel
+from pyspark.ml.feature import IDF, PCA, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from postlens.operators.features import CLUSTER_WIDTH, TOPIC_WIDTH, featurizer_stages, stop_word_remover, tokenizer
+from postlens.functions.text import whitespace_tokens
+from postlens.operators.features import (
+    CLUSTER_WIDTH, TOPIC_WIDTH, featurizer_stages, hashed_terms, stop_word_remover, tokenizer, without_stop_words,
+)
 
 log = logging.getLogger(__name__)
 
@@ -188,28 +191,18 @@ def normalized_distribution(vec_col: str, k: int) -> Column:
     return F.when(total > 0, F.transform(arr, lambda x: x / total)).otherwise(uniform)
 
 
-# The vocabulary has a feature for each distinct term.
-EVERY_TERM = (1 << 31) - 1
-
-
 def lda_pipeline(k: int = 8, width: int = TOPIC_WIDTH, min_doc_freq: int = 5, seed: int = 1,
-                 max_iter: int = 20, vocabulary: bool = False, input_col: str = "text",
-                 optimizer: str = "em") -> Pipeline:
-    """Whitespace tokens, stop words, counts (hashed, or a vocabulary), idf, LDA.
+                 max_iter: int = 20, input_col: str = "text", optimizer: str = "em") -> Pipeline:
+    """Whitespace tokens, stop words, hashed counts, idf, LDA.
 
     ``optimizer="em"`` keeps per-term state in a graph; ``"online"`` samples
     mini-batches of posts and scales to much larger corpora at some cost in fit.
     """
-    counts = (
-        CountVectorizer(inputCol="filtered", outputCol="tf", vocabSize=EVERY_TERM)
-        if vocabulary
-        else HashingTF(inputCol="filtered", outputCol="tf", numFeatures=width)
-    )
     return Pipeline(
         stages=[
             tokenizer(input_col, "tokens"),
             stop_word_remover("tokens", "filtered"),
-            counts,
+            HashingTF(inputCol="filtered", outputCol="tf", numFeatures=width),
             IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
             LDA(k=k, seed=seed, maxIter=max_iter, optimizer=optimizer, featuresCol="features",
                 topicDistributionCol="topic_vector"),
@@ -223,18 +216,26 @@ def topics(model: PipelineModel, posts: DataFrame, keep: list[str], k: int) -> D
     return out.withColumn("topic", dominant_topic(F.col("topic_distribution")))
 
 
-def describe_topics(spark, model: PipelineModel, max_terms: int = 10) -> DataFrame:
+def describe_topics(spark, model: LDAModel, terms: DataFrame, max_terms: int = 10) -> DataFrame:
     """Top terms per topic as words: ``topic, rank, term, weight``.
 
-    Only the described terms (``k * max_terms``) are turned back into words.
+    ``terms`` names the features: ``index, term``.  Only the ``k * max_terms`` described
+    features pass the driver; their words are found by a join.
     """
-    words = model.stages[2].vocabulary
     rows = [
-        (int(r["topic"]), rank, words[i], float(weight))
-        for r in model.stages[-1].describeTopics(max_terms).collect()
+        (int(r["topic"]), rank, int(i), float(weight))
+        for r in model.describeTopics(max_terms).collect()
         for rank, (i, weight) in enumerate(zip(r["termIndices"], r["termWeights"]), 1)
     ]
-    return spark.createDataFrame(rows, "topic int, rank int, term string, weight double")
+    described = spark.createDataFrame(rows, "topic int, rank int, index int, weight double")
+    return terms.select("index", "term").join(F.broadcast(described), "index").select("topic", "rank", "term", "weight")
+
+
+def bucket_terms(posts: DataFrame, width: int = TOPIC_WIDTH, text_col: str = "text") -> DataFrame:
+    """``index, term``: the most frequent term of every bucket of hashed features."""
+    terms = posts.select(F.explode(without_stop_words(whitespace_tokens(text_col))).alias("term"))
+    counted = hashed_terms(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")), width)
+    return counted.groupBy("index").agg(F.max_by("term", F.struct("n", "term")).alias("term"))
 
 
 def gmm_pipeline(k: int = 8, width: int = 1 << 10, dims: int = 10, seed: int = 1, max_iter: int = 100) -> Pipeline:

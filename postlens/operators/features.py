@@ -14,13 +14,14 @@ from __future__ import annotations
 import numpy as np
 from pyspark import keyword_only
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import ASCII_SPACE_CHARS
@@ -225,3 +226,50 @@ def tf_idf(tf: DataFrame, dfreq: DataFrame, key: str = "id") -> DataFrame:
     return tf.join(dfreq.select("term", "idf"), "term").select(
         key, "term", "count", (F.col("count") * F.col("idf")).alias("weight")
     )
+
+
+# Groups of terms that are numbered apart from each other.
+NUMBERING_GROUPS = 4096
+
+
+def number_terms(terms: DataFrame) -> DataFrame:
+    """Add ``index``, which numbers the distinct ``term`` values from 0 without gaps.
+
+    Terms are numbered in groups by hash, and each group starts after the ones before, so
+    no task and no driver holds the vocabulary.
+    """
+    grouped = terms.withColumn("_group", F.pmod(F.xxhash64("term"), F.lit(NUMBERING_GROUPS)))
+    sizes = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per group, whatever the size of the vocabulary.
+    starts = sizes.select("_group", (F.sum("_n").over(Window.orderBy("_group")) - F.col("_n")).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("term")) - 1
+    numbered = grouped.withColumn("_place", place).join(F.broadcast(starts), "_group")
+    return numbered.withColumn("index", (F.col("_start") + F.col("_place")).cast("int")).drop("_group", "_start", "_place")
+
+
+def term_vectors(weights: DataFrame, size: int, key: str = "id") -> DataFrame:
+    """One sparse vector per ``key`` from its rows ``index, weight``: ``key, features``."""
+
+    @F.arrow_udf(VectorUDT())
+    def vector(entries: pa.Array) -> pa.Array:
+        offsets, flat = entries.offsets, entries.values
+        n = len(entries)
+        return pa.StructArray.from_arrays(
+            [pa.array(np.zeros(n, np.int8)), pa.array(np.full(n, size, np.int32)),
+             pa.ListArray.from_arrays(offsets, flat.field("index")), pa.ListArray.from_arrays(offsets, flat.field("weight"))],
+            names=["type", "size", "indices", "values"],
+        )
+
+    entries = F.sort_array(F.collect_list(F.struct("index", "weight")))
+    return weights.groupBy(key).agg(entries.alias("_entries")).select(key, vector("_entries").alias("features"))
+
+
+def hashed_terms(terms: DataFrame, width: int) -> DataFrame:
+    """Add ``index``, the bucket into which ``HashingTF`` puts each ``term``."""
+
+    @F.arrow_udf("int")
+    def bucket(vectors: pa.Array) -> pa.Array:
+        return vectors.field("indices").flatten()
+
+    hashed = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=width).transform(terms.withColumn("_terms", F.array("term")))
+    return hashed.withColumn("index", bucket("_counts")).drop("_terms", "_counts")

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from postlens import session
 from postlens.functions.dates import created_time
-from postlens.operators import classify, cluster, request_maps, stories
+from postlens.functions.text import whitespace_tokens
+from postlens.operators import classify, cluster, features, request_maps, stories
 from postlens.operators.features import TOPIC_WIDTH
 from postlens.plans.classifiers import served_model
 from postlens.plans.corpus import DEFAULT_CORPORA
@@ -106,11 +108,25 @@ def lda_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     return sinks.materialize(spark, cluster.topics(model, posts, ["id"], k), f"{work}/topics")
 
 
-def describe_topics(spark: SparkSession, folder: str, k: int = 8, max_terms: int = 10) -> DataFrame:
-    """Top terms of each topic of the topical corpora, as words: ``topic, rank, term, weight``."""
-    rows = _topic_rows(spark, folder, session.job_dir(spark, "describe_topics"))
-    model = cluster.lda_pipeline(k=k, min_doc_freq=5, vocabulary=True).fit(rows)
-    return cluster.describe_topics(spark, model, max_terms)
+def describe_topics(spark: SparkSession, folder: str, k: int = 8, max_terms: int = 10, min_doc_freq: int = 5) -> DataFrame:
+    """Top terms of each topic of the topical corpora, as words: ``topic, rank, term, weight``.
+
+    Each term is a feature of its own.  The numbered vocabulary is a table that the posts and
+    the described topics are joined with; terms of fewer than ``min_doc_freq`` posts weigh
+    nothing and are not in it.
+    """
+    work = session.job_dir(spark, "describe_topics")
+    rows = _topic_rows(spark, folder, f"{work}/rows")
+    tokens = rows.select("row_no", features.without_stop_words(whitespace_tokens("text")).alias("tokens"))
+    tf = sinks.materialize(spark, features.term_frequencies(tokens, "row_no"), f"{work}/counts")
+    frequencies = features.document_frequencies(tf, rows.count(), min_doc_freq, "row_no").where("idf > 0")
+    terms = sinks.materialize(spark, features.number_terms(frequencies), f"{work}/terms")
+    if terms.isEmpty():
+        return spark.createDataFrame([], "topic int, rank int, term string, weight double")
+    weights = features.tf_idf(tf, terms, "row_no").join(terms.select("term", "index"), "term")
+    vectors = sinks.materialize(spark, features.term_vectors(weights, terms.count(), "row_no"), f"{work}/vectors")
+    model = LDA(k=k, seed=1, maxIter=20, optimizer="em").fit(vectors)
+    return sinks.materialize(spark, cluster.describe_topics(spark, model, terms, max_terms), f"{work}/topic_terms")
 
 
 def gmm_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
@@ -125,9 +141,9 @@ def topic_corpora_lda(spark: SparkSession, folder: str, k: int = 8, path: str |
     """Topic mix and dominant topic of every topical post; the model is stored and its topics described."""
     path = path or session.job_dir(spark, "topic_corpora_lda")
     rows = _topic_rows(spark, folder, f"{path}/rows")
-    model = cluster.lda_pipeline(k=k, min_doc_freq=5, vocabulary=True).fit(rows)
+    model = cluster.lda_pipeline(k=k, min_doc_freq=5).fit(rows)
     model.write().save(f"{path}/model")
-    cluster.describe_topics(spark, model).write.parquet(f"{path}/topic_terms")
+    cluster.describe_topics(spark, model.stages[-1], cluster.bucket_terms(rows)).write.parquet(f"{path}/topic_terms")
     return sinks.materialize(spark, cluster.topics(model, rows, ["row_no", "corpus"], k), f"{path}/topics")
 
 

@@ -196,3 +196,33 @@ def test_distances_of_dense_sparse_and_empty_vectors(spark):
     for r in model.transform(table).withColumn("distance", cluster.distance_column(spark, model)).collect():
         centre = model.clusterCenters()[r["cluster"]]
         assert np.isclose(r["distance"], np.linalg.norm(r["features"].toArray() - centre))
+
+
+def test_terms_are_numbered_without_gaps(spark):
+    from postlens.operators.features import number_terms
+
+    terms = spark.range(20_000).selectExpr("concat('t', id) AS term", "id AS df")
+    rows = number_terms(terms).collect()
+    assert sorted(r["index"] for r in rows) == list(range(20_000)) and len({r["term"] for r in rows}) == 20_000
+
+
+def test_vectors_and_buckets_of_terms(spark):
+    from pyspark.ml.feature import HashingTF
+
+    from postlens.operators.features import hashed_terms, term_vectors
+
+    weights = spark.createDataFrame([(1, 7, 2.0), (1, 3, 1.0), (2, 0, 0.5)], "id long, index int, weight double")
+    got = {r["id"]: r["features"] for r in term_vectors(weights, 9).collect()}
+    assert got[1].size == 9 and got[1].indices.tolist() == [3, 7] and got[1].values.tolist() == [1.0, 2.0]
+    assert got[2].toArray()[0] == 0.5
+    hashing = HashingTF(numFeatures=64)
+    for r in hashed_terms(spark.createDataFrame([("rain",), ("é",), ("",)], "term string"), 64).collect():
+        assert r["index"] == hashing.indexOf(r["term"])
+
+
+def test_stored_topics_are_described_in_words(spark, sf001, tmp_path):
+    path = str(tmp_path / "topics")
+    clusters.topic_corpora_lda(spark, sf001, path=path)
+    rows = spark.read.parquet(f"{path}/topic_terms").collect()
+    words = {w for r in spark.read.parquet(f"{path}/rows").collect() for w in r["text"].lower().split()}
+    assert len(rows) == 80 and {r["term"] for r in rows} <= words
