@@ -62,14 +62,20 @@ def _is_object(value) -> F.Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def _only_object(value, schema: T.DataType):
-    """The line parsed as one JSON object; null when anything else stands beside it.
+def _only_objects(value, schema: T.DataType):
+    """The line parsed as one JSON object, in an array; null when anything else stands beside it.
 
     Read as the only element of an array, since the parser stops after a first object.
     """
     wrapped = F.concat(F.lit("["), value, F.lit("]"))
-    parsed = F.from_json(wrapped, T.ArrayType(schema), _STRICT_JSON)
-    return F.when(_is_object(value) & (F.size(parsed) == 1), F.get(parsed, 0))
+    parsed = F.when(_is_object(value), F.from_json(wrapped, T.ArrayType(schema), _STRICT_JSON))
+    # Filtered rather than tested, which would parse the line once more.
+    return F.get(F.filter(F.array(parsed), lambda objects: F.size(objects) == 1), 0)
+
+
+def _only_object(value, schema: T.DataType):
+    """The line parsed as one JSON object; null when it is anything else."""
+    return F.get(_only_objects(value, schema), 0)
 
 
 def with_post(lines: DataFrame, value_col: str = "value", schema: T.StructType = POST) -> DataFrame:
@@ -78,8 +84,8 @@ def with_post(lines: DataFrame, value_col: str = "value", schema: T.StructType =
     Fields of the wrong JSON type are null: a number is not read as text.
     """
     value = F.col(value_col)
-    # Parsed in its own projection: the typed fields below read it many times.
-    raw = lines.withColumn("_raw_post", _only_object(value, _as_parsed(schema)))
+    # Exploded, so that no condition on the post moves below the parser and parses the line again.
+    raw = lines.select("*", F.explode_outer(_only_objects(value, _as_parsed(schema))).alias("_raw_post"))
     return raw.withColumn("post", _typed(F.col("_raw_post"), schema)).drop("_raw_post")
 
 
