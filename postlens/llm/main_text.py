@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,11 @@ BLOCKS = frozenset(
 )
 # Elements that never hold main text.
 DROPPED = frozenset(
-    "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg "
+    "aside button canvas dialog footer head iframe menu nav noscript object script select style svg "
     "template textarea title video audio".split()
 )
+# Elements that hold main text on some pages only: old pages are one form as a whole.
+DOUBTFUL = frozenset(("form", "header"))
 # Words in class, id or role that mark what surrounds an article.
 _AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|"
@@ -42,12 +45,13 @@ _SCOPE = frozenset("article aside blockquote body div dl footer form header html
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "hints", "chars", "links", "tags", "link_tags", "density", "total", "level")
+    __slots__ = ("tag", "parent", "parts", "dropped", "doubtful", "hints", "chars", "links", "tags", "link_tags", "density", "total", "level")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list = []
         self.hints = ""
+        self.doubtful = False
         self.chars = self.links = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
         # The highest headline in the subtree; 3 stands for none.
@@ -61,20 +65,32 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.at = _Node("html", None, False)
         self.nodes = [self.at]
+        self.open: Counter = Counter()
 
     def _close(self, tags, scope=frozenset()) -> None:
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
         while node.parent is not None and node.tag not in tags:
             if node.tag in scope:
                 return
             node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        while self.at is not node:
+            self._leave()
+        self._leave()
+
+    def _leave(self) -> None:
+        self.open[self.at.tag] -= 1
+        self.at = self.at.parent
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![`` as a comment up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
             return
-        if tag in BLOCKS or tag in DROPPED:
+        if tag in BLOCKS or tag in DROPPED or tag in DOUBTFUL:
             self._close({"p"}, _SCOPE)
         if tag in _ENDS:
             self._close(_ENDS[tag], {"ul", "ol", "dl", "table"})
@@ -83,33 +99,63 @@ class _Tree(HTMLParser):
             return
         hints = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
-        # An article's own header holds its headline.
-        headline = tag == "header" and any(True for _ in self._above("article"))
-        dropped = self.at.dropped or hidden or (tag in DROPPED and not headline)
+        # The header of the article or the main element holds the headline.
+        headline = tag == "header" and self.open["article"] + self.open["main"] > 0
+        dropped = self.at.dropped or hidden or tag in DROPPED
         node = _Node(tag, self.at, dropped)
+        node.doubtful = tag in DOUBTFUL and not headline
         if hints and not dropped and not headline and _AROUND.search(hints):
             node.hints = hints
+        self.open[tag] += 1
         if not dropped:
             self.at.parts.append(node)
             self.nodes.append(node)
         self.at = node
 
-    def _above(self, tag: str):
-        node = self.at
-        while node is not None:
-            if node.tag == tag:
-                yield node
-            node = node.parent
-
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
-            self._close({tag}, frozenset() if tag in _SCOPE or tag in DROPPED else _SCOPE)
+            self._close({tag}, frozenset() if tag in _SCOPE or tag in DROPPED or tag in DOUBTFUL else _SCOPE)
 
     def handle_data(self, data: str) -> None:
         if not self.at.dropped:
             self.at.parts.append(data)
 
 
+def _drop_doubtful(nodes: list[_Node]) -> list[_Node]:
+    """Drop forms and headers, but for those with the main text or the headline; return the rest.
+
+    A form stays if it holds the main element, an article or most of the page's text.  A
+    header stays if it stands in a part of the page and has its only headline.
+    """
+    if not any(n.doubtful for n in nodes):
+        return nodes
+    text, holds = {id(n): 0 for n in nodes}, {id(n): n.tag in ("main", "article") for n in nodes}
+    lists = {id(n): n.tag in ("ul", "ol", "a") for n in nodes}
+    headlines, outside = {id(n): n.tag in ("h1", "h2") for n in nodes}, False
+    in_header = {}
+    for node in nodes:
+        above = node.parent is not None and in_header[id(node.parent)]
+        in_header[id(node)] = above or node.doubtful and node.tag == "header"
+        outside |= headlines[id(node)] and not in_header[id(node)]
+    for node in reversed(nodes):
+        text[id(node)] += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        if node.parent is not None:
+            text[id(node.parent)] += text[id(node)]
+            for held in (holds, headlines, lists):
+                held[id(node.parent)] |= held[id(node)]
+    for node in nodes:
+        if node.parent is not None and node.parent.dropped:
+            node.dropped = True
+        elif node.doubtful and node.tag == "form":
+            node.dropped = not (holds[id(node)] or 2 * text[id(node)] > text[id(nodes[0])])
+        elif node.doubtful:
+            own = headlines[id(node)] and not lists[id(node)] and not outside and node.parent is not nodes[0]
+            node.dropped = not own or holds[id(nodes[0])]
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.dropped]
+    return [n for n in nodes if not n.dropped]
+
+
 def _drop_around(nodes: list[_Node]) -> list[_Node]:
     """Drop the elements whose class, id or role marks what surrounds an article; return the rest.
 
@@ -207,7 +253,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    nodes = _drop_around(tree.nodes)
+    nodes = _drop_around(_drop_doubtful(tree.nodes))
     body = nodes[0]
     _measure(nodes)
     chosen, left = _main_nodes(nodes)
@@ -237,7 +283,10 @@ def main_text(html: str) -> str:
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """Per page: the ``keep`` columns, its main ``text`` and ``n_chars``.
 
-    A null page is empty and has an empty text; repeated rows give repeated results.
+    A null page is empty and has an empty text.  Malformed pages are read as browsers read
+    them, as far as that goes.  Long pages take time in proportion, but for those with thousands
+    of tags or comments that never end.  Repeated rows give repeated results, an empty table
+    gives none, and other columns are not read.
     """
 
     def extract(html: str | None) -> tuple:

@@ -18,26 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from postlens.llm.stored import run_folder, stored
-from postlens.llm.tokens import Pieces, encode_words, load_tokenizer, read_definition, task_memory
+from postlens.llm.tokens import load_tokenizer, read_definition
+from postlens.llm.word_table import encode_texts
 from postlens.operators.ordering import running_sum
 
 # Tokens of the ordered stream that one sort handles.
 SPAN = 1 << 20
-# Texts encoded together, by length in characters.
-_TOGETHER = 4_000_000
-
-
-def _packed_words(definition: str, kind: str) -> Pieces:
-    """Words with their ids as bytes.  Rarer white space stays inside a word, where the
-    tokenizer finds it: Python's own split also takes control characters for white space."""
-    tokenizer = load_tokenizer(definition)
-
-    def encode(words: list[str]) -> list[bytes]:
-        ids, bounds = encode_words(tokenizer, words)
-        data, bounds = ids.astype(kind).tobytes(), (bounds * np.dtype(kind).itemsize).tolist()
-        return [data[a:b] for a, b in zip(bounds, bounds[1:])]
-
-    return Pieces(lambda text: text.replace("\n", " ").split(" "), encode)
+# The least tokens of a turn: a source with a smaller part of a window takes turns less often.
+LEAST_TURN = 64
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, text_col: str = "text") -> DataFrame:
@@ -45,41 +33,27 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, text_
 
     Every document ends with ``end_id``; a null text is empty and has only that.
     """
-    definition = read_definition(tokenizer_path)
-    kind = "<u2" if max(load_tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-    carried = [f for f in docs.schema.fields if f.name != text_col]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in carried), "ids binary, n_tokens long"])
+    largest = max(load_tokenizer(read_definition(tokenizer_path)).get_vocab_size(), end_id + 1)
+    size = 2 if largest <= 1 << 16 else 4
+    encoded = encode_texts(docs, tokenizer_path, id_bytes=size, text_col=text_col)
+    encoded = encoded.withColumn("ids", F.concat("ids", F.lit(end_id.to_bytes(size, "little"))))
+    return encoded.withColumn("n_tokens", F.expr(f"length(ids) div {size}"))
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = task_memory(("ids", hash(definition), kind), lambda: _packed_words(definition, kind))
-        end = np.array([end_id], kind).tobytes()
-        for batch in batches:
-            first = 0
-            texts = [t or "" for t in batch.column(len(carried)).to_pylist()]
-            sizes = np.cumsum([len(t) for t in texts])
-            while first < len(texts):
-                before = sizes[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(sizes, before + _TOGETHER, "right")))
-                ids = [b"".join((*found, end)) for found in pieces(texts[first:last])]
-                counts = pa.array([len(i) // len(end) for i in ids], pa.int64())
-                kept = batch.slice(first, last - first).columns[: len(carried)]
-                yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array(ids, pa.binary()), counts], names=[*(f.name for f in carried), "ids", "n_tokens"]
-                )
-                first = last
-
-    return docs.select(*(f"`{f.name}`" for f in carried), text_col).mapInArrow(rows, schema)
-
-
-def _stream_places(lengths: DataFrame, shares: DataFrame, chunk: int) -> DataFrame:
-    """``uid, start, length, place``: chunks of documents with their place in the mixed stream."""
+
+def _stream_places(lengths: DataFrame, shares: DataFrame, window: int) -> DataFrame:
+    """``uid, start, length, place``: the documents' tokens by turns, with their place in the mixed stream.
+
+    A turn of a source is as long as its part of a window, so every window gets all sources.
+    """
+    turn = F.greatest(F.floor(F.col("share") * window), F.lit(min(LEAST_TURN, window))).cast("long")
+    shares = shares.withColumn("turn", turn)
     sent = running_sum(lengths, ["source"], "uid", "n_tokens", "sent", inclusive=False)
     chunks = sent.join(shares, "source").select(
-        "uid", "source", "n_tokens", "sent", "share", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(chunk))).alias("start")
+        "uid", "source", "n_tokens", "sent", "share", "turn",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.col("turn"))).alias("start"),
     )
     chunks = chunks.select(
-        "uid", "source", F.col("start").cast("long").alias("start"),
-        F.least(F.lit(chunk), F.col("n_tokens") - F.col("start")).cast("long").alias("length"),
+        "uid", "source", "start", F.least(F.col("turn"), F.col("n_tokens") - F.col("start")).alias("length"),
         ((F.col("sent") + F.col("start")) / F.col("share")).alias("due"),
     ).withColumn("span", F.floor(F.col("due") / SPAN).cast("long"))
     spans = running_sum(chunks.groupBy("span").agg(F.sum("length").alias("n")), [], "span", "n", "before", inclusive=False, block=4096)
@@ -121,7 +95,6 @@ def pack_mixture(
     tokenizer_path: str,
     *,
     window: int = 4096,
-    chunk: int = 1024,
     end_id: int = 2,
     shares: dict[str, float] | None = None,
     id_col: str = "doc_id",
@@ -132,8 +105,8 @@ def pack_mixture(
 
     ``shares`` are the target token proportions by source; without them each source
     gets its share of the corpus, so that all last to the end.  Sources without a
-    target follow at the smallest one.  ``chunk`` is how many tokens of a document are
-    sent before another source may take its turn.  A null source is a source of its
+    target follow at the smallest one.  A source sends its part of a window at a turn, so each
+    window is off its target by no more than a turn or two.  A null source is a source of its
     own, repeated rows are packed each on their own, and an empty table gives no rows.
     """
     folder = run_folder(docs.sparkSession, "packing")
@@ -150,7 +123,7 @@ def pack_mixture(
     else:
         whole = totals.agg(F.sum("n")).first()[0] or 1
         weights = totals.select("source", (F.col("n") / F.lit(whole)).alias("share"))
-    places = _stream_places(lengths, weights, chunk)
+    places = _stream_places(lengths, weights, window)
 
     end = F.col("place") + F.col("length")
     windows = places.select("*", F.explode(F.sequence(F.floor(F.col("place") / window), F.floor((end - 1) / window))).alias("sequence_id"))

@@ -27,7 +27,7 @@ from postlens.llm.tokens import encode_words, load_tokenizer, read_definition
 TABLE_WORDS = 1 << 18
 WORD_LENGTH = 64
 # Characters of text, or bytes of ids, that a task turns at a time.
-_TOGETHER = 4_000_000
+_TOGETHER = 1_000_000
 
 
 def _split(text: str | None) -> list[str]:
@@ -38,10 +38,10 @@ def _split(text: str | None) -> list[str]:
     return (text or "").replace("\n", " ").split(" ")
 
 
-def _encoded(tokenizer, words: list[str]) -> Iterator[bytes]:
-    """The ids of each word as little-endian 32-bit integers."""
+def _encoded(tokenizer, words: list[str], id_bytes: int) -> Iterator[bytes]:
+    """The ids of each word as little-endian integers."""
     ids, bounds = encode_words(tokenizer, words)
-    data, bounds = ids.astype("<u4").tobytes(), (4 * bounds).tolist()
+    data, bounds = ids.astype(f"<u{id_bytes}").tobytes(), (id_bytes * bounds).tolist()
     return (data[a:b] for a, b in zip(bounds, bounds[1:]))
 
 
@@ -64,14 +64,14 @@ def frequent_words(docs: DataFrame, size: int = TABLE_WORDS, *, text_col: str =
     return repeated.where(F.col("class") >= lowest if lowest is not None else F.lit(False)).select("word")
 
 
-def encode_table(words: DataFrame, tokenizer_path: str) -> dict[str, bytes]:
+def encode_table(words: DataFrame, tokenizer_path: str, id_bytes: int = 4) -> dict[str, bytes]:
     """Each word with its ids."""
     definition = read_definition(tokenizer_path)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition)
         for batch in batches:
-            ids = pa.array(_encoded(tokenizer, batch.column(0).to_pylist()), pa.binary())
+            ids = pa.array(_encoded(tokenizer, batch.column(0).to_pylist(), id_bytes), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["word", "ids"])
 
     table = words.mapInArrow(rows, "word string, ids binary").toArrow()
@@ -105,9 +105,9 @@ def _map_last(df: DataFrame, column: str, made: pa.Field, sizes, make) -> DataFr
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_path: str, *, table_words: int = TABLE_WORDS, text_col: str = "text"
+    docs: DataFrame, tokenizer_path: str, *, table_words: int = TABLE_WORDS, id_bytes: int = 4, text_col: str = "text"
 ) -> DataFrame:
-    """Replace the text by its ``ids``, packed as little-endian unsigned 32-bit integers.
+    """Replace the text by its ``ids``, packed as little-endian unsigned integers of ``id_bytes`` bytes.
 
     The ids are those of the tokenizer without added special tokens.  The tokenizer must
     treat white space as nothing but a boundary of words.  A null text is empty and has no
@@ -115,7 +115,7 @@ def encode_texts(
     through, but for one called ``ids``, which is replaced.
     """
     definition = read_definition(tokenizer_path)
-    table = encode_table(frequent_words(docs, table_words, text_col=text_col), tokenizer_path)
+    table = encode_table(frequent_words(docs, table_words, text_col=text_col), tokenizer_path, id_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def make():
@@ -124,7 +124,7 @@ def encode_texts(
         def turn(texts: pa.Array) -> pa.Array:
             cut = [_split(t) for t in texts.to_pylist()]
             rare = list(set().union(*cut).difference(known))
-            here = dict(zip(rare, _encoded(tokenizer, rare)))
+            here = dict(zip(rare, _encoded(tokenizer, rare, id_bytes)))
             find = lambda word: known.get(word) or here.get(word, b"")
             return pa.array([b"".join(map(find, words)) for words in cut], pa.binary())
 
@@ -134,7 +134,7 @@ def encode_texts(
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Replace ``ids`` by ``decoded``, the text that the tokenizer gives for them, special tokens included.
+    """Replace 32-bit ``ids`` by ``decoded``, the text that the tokenizer gives for them, special tokens included.
 
     For tokenizers without a decoder, whose pieces are joined by spaces.  Ids without a
     piece are skipped, and null ids give an empty text.
