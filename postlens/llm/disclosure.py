@@ -1,10 +1,11 @@
 """Remove personal data, and the words that give it away.
 
-Patterns find the data itself: e-mail and IP addresses, card and phone numbers.  Each
-value is a protected entity.  The corpus then tells how strongly a word discloses an
+Patterns find the data itself: e-mail and IP addresses, card and phone numbers, and the
+values of passwords and keys.  Each value but these last is a protected entity.  The corpus then tells how strongly a word discloses an
 entity: their pointwise mutual information over whole documents, as a share of the
 entity's own information, nears 1 when the word occurs only in documents that hold the
-entity.  Words at or above the threshold are generalised (digits masked) or removed
+entity.  Whether a word gives an entity away in a document is judged by the other
+documents, so a word that was seen once proves nothing in a corpus of any size.  Words at or above the threshold are generalised (digits masked) or removed
 wherever they stand, also in documents without the entity, which they would reveal there.
 """
 
@@ -21,13 +22,16 @@ from pyspark.sql import functions as F
 from postlens.llm.stored import row_key, run_folder, stored
 from postlens.llm.tasks import map_values
 
-KINDS = ("email", "ip", "card", "phone", "term")
+KINDS = ("email", "ip", "card", "phone", "term", "secret")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Possessive and anchored to whole digit runs, so that long runs cost linear time.
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Names of what is secret, and such a name with the value that it is given.
+_SECRET_NAMES = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key")
+_SECRET = re.compile(rf"""(?:{"|".join(_SECRET_NAMES)})["']?\s*[:=]\s*["']?([^\s"']{{16,}})""", re.IGNORECASE)
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TERM = re.compile(TERM)
 
@@ -39,7 +43,7 @@ class Disclosure:
     keep few observations from counting as certainty."""
 
     threshold: float = 0.9
-    smoothing: float = 1.0
+    smoothing: float = 0.5
 
 
 # Rows and words that a join needs are first told by buckets of their hashes, so that what
@@ -83,6 +87,15 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def secret_spans(text: str) -> list[tuple[int, int, int]]:
+    """``start, kind, end`` of the values of passwords, tokens and keys; they mix letters and digits."""
+    lowered = text.lower()
+    if not any(name in lowered for name in _SECRET_NAMES):
+        return []
+    found = (m for m in _SECRET.finditer(text) if re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1]))
+    return [(m.start(1), KINDS.index("secret"), m.end(1)) for m in found]
+
+
 def _holdings(text: str | None) -> tuple:
     """The distinct entities of a text and, if it has any, its distinct words."""
     spans = personal_spans(text or "")
@@ -110,14 +123,15 @@ def disclosing_terms(texts: DataFrame, rules: Disclosure) -> DataFrame | None:
     sets = holds.groupBy("entity").agg(F.count("*").alias("n"), F.sum(low).alias("low"), F.sum(high).alias("high"))
     sets = holds.join(sets, "entity").select("_row", "n", "low", "high").distinct()
     pairs = seen.select("_row", "terms").join(sets, "_row").select("n", "low", "high", F.explode("terms").alias("term"))
-    pairs = pairs.groupBy("n", "low", "high", "term").agg(F.count("*").alias("together"))
+    pairs = pairs.groupBy("n", "low", "high", "term").agg(F.count("*").alias("together")).where("together > 1")
     # The words of a set of documents differ only in how often they occur together.
     pairs = pairs.select("n", "together", "term").distinct()
     words = texts.select("_row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(TERM), F.lit(0)))).alias("term"))
     counts = words.groupBy("term").count()
     total = F.lit(float(texts.count()))
     # PMI(entity; word) / information(entity) = 1 - log p(entity | word) / log p(entity)
-    known = (F.col("together") + rules.smoothing * F.col("n") / total) / (F.col("count") + rules.smoothing)
+    # Without the document at hand, which holds both.
+    known = (F.col("together") - 1 + rules.smoothing * F.col("n") / total) / (F.col("count") - 1 + rules.smoothing)
     strong = pairs.where(F.col("n") < total).join(counts, "term").where(1 - F.log(known) / F.log(F.col("n") / total) >= rules.threshold)
     held = seen.select("_row", F.explode("terms").alias("term"))
     inside = held.groupBy("term").agg(F.count("*").alias("held"))
@@ -133,12 +147,12 @@ def disclosing_terms(texts: DataFrame, rules: Disclosure) -> DataFrame | None:
 
 def _all_spans(text: str, terms: list[str] | None) -> tuple[list, list]:
     base = personal_spans(text)
-    if not terms:
-        return base, base
-    wanted = set(terms)
-    more = [(m.start(), 4, m.end()) for m in _TERM.finditer(text) if m[0].lower() in wanted]
-    free = [x for x in more if not any(s < x[2] and x[0] < e for s, _, e in base)]
-    return base, sorted(base + free)
+    found = base + secret_spans(text)
+    if terms:
+        wanted = set(terms)
+        more = [(m.start(), 4, m.end()) for m in _TERM.finditer(text) if m[0].lower() in wanted]
+        found += [x for x in more if not any(s < x[2] and x[0] < e for s, _, e in found)]
+    return base, sorted(found)
 
 
 def _joined(spans: list) -> str:
@@ -149,7 +163,7 @@ def _report(value: dict) -> tuple:
     base, spans = _all_spans(value["text"] or "", value["terms"])
     kinds = [kind for _, kind, _ in spans]
     digest = hashlib.sha256(_joined(base).encode()).hexdigest()
-    return *(kinds.count(k) for k in range(5)), digest, _joined(spans)
+    return *(kinds.count(k) for k in range(len(KINDS))), digest, _joined(spans)
 
 
 def _sanitised(value: dict) -> tuple:
@@ -184,9 +198,10 @@ def find_personal_data(docs: DataFrame, rules: Disclosure = Disclosure(), *, id_
     """Per document: counts by kind, a digest of the pattern matches, and all spans.
 
     Spans are ``kind:start:end`` in code points, by start and then kind.  A null text is
-    empty; repeated rows give repeated results; other columns are not read.
+    empty; repeated rows give repeated results, an empty table gives none, and other columns
+    are not read.
     """
-    results = {"n_email": "long", "n_ip": "long", "n_card": "long", "n_phone": "long", "n_term": "long", "base_sha256": "string", "spans": "string"}
+    results = {"n_email": "long", "n_ip": "long", "n_card": "long", "n_phone": "long", "n_term": "long", "n_secret": "long", "base_sha256": "string", "spans": "string"}
     found = _with_terms(docs.select(id_col, text_col), id_col, text_col, rules).select(id_col, "_value")
     return map_values(found, "_value", results, lambda: _report)
 
