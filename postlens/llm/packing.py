@@ -24,6 +24,8 @@ from postlens.operators.ordering import running_sum
 
 # Tokens of the ordered stream that one sort handles.
 SPAN = 1 << 20
+# Words that are encoded once for all tasks.
+TABLE_WORDS = 1 << 19
 # The least tokens of a turn: a source with a smaller part of a window takes turns less often.
 LEAST_TURN = 64
 
@@ -35,7 +37,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, text_
     """
     largest = max(load_tokenizer(read_definition(tokenizer_path)).get_vocab_size(), end_id + 1)
     size = 2 if largest <= 1 << 16 else 4
-    encoded = encode_texts(docs, tokenizer_path, id_bytes=size, text_col=text_col)
+    encoded = encode_texts(docs, tokenizer_path, table_words=TABLE_WORDS, id_bytes=size, text_col=text_col)
     encoded = encoded.withColumn("ids", F.concat("ids", F.lit(end_id.to_bytes(size, "little"))))
     return encoded.withColumn("n_tokens", F.expr(f"length(ids) div {size}"))
 
