@@ -23,7 +23,7 @@ _LESSER = r"gnu (?:lesser|library|library or lesser) general public license"
 SENTENCES = {
     # Full texts mention other licences, which do not apply to them.
     "": r"^.*(?:secondary license means|the ordinary gnu general public license version).*",
-    "apache": r"(?:licensed|this file to you|released|distributed) under the (?:terms of the )?apache license (?:version |v[ .]?)(\d(?:\.\d)?)\b",
+    "apache": r"(?:licensed|this file to you|released|distributed) under the (?:terms of the )?apache (?:software )?(?:license )?(?:version |v[ .]?)?(\d(?:\.\d)?)\b",
     "apache-title": r"apache license version (\d\.\d) january 2004",
     "apache-terms": r"license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9",
     "gpl-later": rf"gnu general public license{_LATER}",
@@ -42,11 +42,23 @@ SENTENCES = {
     "mpl": r"(?:subject to|under) the (?:terms of the )?mozilla public license (?:version |v[ .]?)(\d(?:\.\d)?)\b",
     "mpl-title": r"^mozilla public license version (\d\.\d)\b",
     "mpl-terms": r"(?:modifications which|modifications that) you create or to which you contribute (?:are governed by|must be under) the terms of this license",
-    "cc": r"licensed under (?:a |the )?(?:cc|creative commons) ((?:by|zero|attribution)(?: (?:nc|nd|sa|noncommercial|noderivatives|noderivs|sharealike))* \d(?:\.\d)?)\b",
-    "mit": r"(?:released|licensed|distributed) under the (?:terms of the )?mit license",
+    "epl": r"(?:^|(?:under|subject to) the (?:terms of the )?)eclipse public license (?:version |v[ .]?)?(\d(?:\.\d)?)\b",
+    "boost": r"boost software license (?:version |v[ .]?)?(\d(?:\.\d)?)\b",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "ofl": r"sil open font license (?:version |v[ .]?)?(\d(?:\.\d)?)\b",
+    "ofl-grant": r"permission is hereby granted free of charge to any person obtaining a copy of the font software",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose",
+    "zlib-origin": r"the origin of this software must not be misrepresented",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
+    "cc0": r"(?:licensed|released|distributed) under (?:the )?(?:creative commons )?(?:cc0|cc zero|zero)\b",
+    "cc0-title": r"cc0 (?:public domain dedication|1\.0 universal)",
+    "cc0-waiver": r"to the extent possible under law(?: \S+){1,40}? ha(?:s|ve) (?:waived|dedicated) all copyright",
+    "cc": r"licensed under (?:a |the )?(?:cc|creative commons) ((?:by|attribution)(?: (?:nc|nd|sa|noncommercial|noderivatives|noderivs|sharealike))* \d(?:\.\d)?)\b",
+    "mit": r"under the (?:terms of the )?(?:mit|expat) license",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose",
+    "bsd": r"under (?:the |a )?(?:terms of the )?(?:bsd )?(\d) clause (?:bsd )?license",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
@@ -60,6 +72,19 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "no-warranty"]),
     ("MIT", ["mit-grant", "mit-notice", "no-warranty"]),
     ("ISC", ["isc-grant", "no-warranty"]),
+    ("Zlib", ["no-warranty", "zlib-grant", "zlib-origin"]),
+    ("Zlib", ["zlib-grant", "zlib-origin"]),
+    ("BSL-1.0", ["boost-grant", "no-warranty"]),
+    ("BSL-{}", ["boost"]),
+    ("Unlicense", ["unlicense", "no-warranty"]),
+    ("Unlicense", ["unlicense"]),
+    ("OFL-{}", ["ofl"]),
+    ("", ["ofl-grant"]),
+    ("EPL-{}", ["epl"]),
+    ("CC0-1.0", ["cc0"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("BSD-{}-Clause", ["bsd"]),
     ("MIT", ["mit"]),
     ("Apache-{}", ["apache"]),
     ("Apache-{}", ["apache-title"]),
@@ -86,13 +111,25 @@ RULES = [
     ("CC-{}", ["cc"]),
     ("{}", ["spdx"]),
 ]
-_HINT = re.compile(r"licen[sc]e|permission|redistribution|neither\s+the\s+name|as\s+is|how\s+to\s+apply", re.IGNORECASE)
+_HINT = re.compile(
+    r"licen[sc]e|permission|redistribution|neither\s+the\s+name|as[\s-]+is|how\s+to\s+apply|"
+    r"public\s+domain|misrepresented|under\s+(?:the\s+)?(?:a|l)?gpl|cc0|under\s+law", re.IGNORECASE
+)
 # A version may follow "v." or stand in a paragraph of its own.
 _END = re.compile(r"(?<!\b[vV])[.:!?][\"')]*\s+|\n\s*\n(?!\s*[Vv]ersion\b)")
 _ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
 # An SPDX tag holds an expression of licence names, which keep their case.
 _SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.IGNORECASE)
 _SHORT = {"attribution": "by", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd", "sharealike": "sa"}
+# The usual abbreviations of the GNU licences, where something is under them.
+_GNU = re.compile(r"\bunder (?:the )?(?:terms of the )?(?:gnu )?(a|l|)gpl ?(?:version |v ?)?(?=\d)")
+_GNU_KINDS = {"": "", "a": "affero ", "l": "lesser "}
+# What stands before a licence that does not apply.
+_NOT = re.compile(
+    r"\b(?:not|never|no longer|cannot|[a-z]+n t)(?: (?:be|been|being|yet|currently))?"
+    r"(?: (?:licensed|released|distributed|available|covered|provided|published))?"
+    r"(?: (?:under|by|subject to))?(?: the terms of)?(?: (?:the|a|an))? ?$"
+)
 _KNOWN = [(name, re.compile(rf"(?<!\S){pattern}")) for name, pattern in SENTENCES.items()]
 
 
@@ -102,12 +139,14 @@ def _known_sentences(text: str) -> list[tuple[str, str]]:
         if not _HINT.search(sentence):
             continue
         plain = " ".join(re.findall(r"[a-z0-9]+(?:\.[0-9]+)*\+?", sentence.lower()))
+        plain = _GNU.sub(lambda m: f"under the gnu {_GNU_KINDS[m[1]]}general public license version ", plain)
         done = 0
         for start, _, name, m in sorted((m.start(), i, name, m) for i, (name, p) in enumerate(_KNOWN) for m in p.finditer(plain)):
             if start >= done:
                 done = m.end()
                 version = " ".join(_SHORT.get(w, w) for w in m[1].split()) if m.re.groups else ""
-                found += [(name, version.upper().replace(" ", "-"))] if name else []
+                applies = name and not _NOT.search(plain[max(0, start - 80) : start])
+                found += [(name, version.upper().replace(" ", "-"))] if applies else []
     return found
 
 
@@ -136,7 +175,8 @@ def license_names(sentences: list[tuple[str, str]]) -> list[str]:
 def find_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: the licences it names, in order of appearance, and its known sentences.
 
-    A null text has none; repeated rows give repeated results; other columns are not read.
+    A licence that a text says it is not under is left out.  A null text has none; repeated
+    rows give repeated results, an empty table gives none; other columns are not read.
     """
 
     def scan(text: str | None) -> tuple:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.tasks import map_values
-from postlens.llm.tokens import BEFORE_SPACED_WORD, Pieces, load_tokenizer, read_definition, task_memory
+from postlens.llm.tokens import BEFORE_SPACED_WORD, PieceSums, load_tokenizer, read_definition, task_memory
 
 
 def whole_tokens(definition: str) -> list[str]:
@@ -22,10 +22,10 @@ def whole_tokens(definition: str) -> list[str]:
     return [s for s, e in zip(strings, found) if len(e.ids) == 1]
 
 
-def _counted_pieces(definition: str, single: list[str]) -> Pieces:
+def _counted_pieces(definition: str, single: list[str]) -> PieceSums:
     tokenizer = load_tokenizer(definition)
     merged = lambda pieces: map(len, tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
-    return Pieces(BEFORE_SPACED_WORD.split, merged, dict.fromkeys(single, 1))
+    return PieceSums(BEFORE_SPACED_WORD.split, merged, dict.fromkeys(single, 1))
 
 
 def count_tokens(
@@ -34,7 +34,7 @@ def count_tokens(
     """Per document: ``n_bytes``, ``n_tokens`` and whether it is over ``limit`` tokens.
 
     The tokenizer file must be of the byte-level kind.  A null text is empty and has no
-    tokens; repeated rows give repeated results; other columns are not read.
+    tokens; repeated rows give repeated results, an empty table gives none; other columns are not read.
     """
     definition = read_definition(tokenizer_path)
     single = whole_tokens(definition)
@@ -44,7 +44,7 @@ def count_tokens(
         pieces = task_memory(key, lambda: _counted_pieces(definition, single))
 
         def count(text: str | None) -> tuple:
-            n = sum(next(iter(pieces([text or ""]))))
+            n = pieces(text or "")
             return len((text or "").encode()), n, n > limit
 
         return count

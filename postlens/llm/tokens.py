@@ -1,8 +1,8 @@
-"""Encode texts with a public tokenizer file, each distinct word once per Python worker.
+"""Encode words with a public tokenizer file, and sum numbers over the pieces of texts.
 
 White space always ends a pre-token of these tokenizers, so a text's tokens are those of
-its pieces.  A worker keeps the tokens of the pieces it has seen and hands only new ones
-to the tokenizer library.
+its pieces.  A worker remembers the short pieces it has seen and hands only new ones to the
+tokenizer library.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ import numpy as np
 # A piece starts at a space that stands before a visible character: byte-level
 # tokenizers keep that space with the word after it.
 BEFORE_SPACED_WORD = re.compile(r"(?= [!-~À-ɏ])")
-# Pieces that a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+# Bytes that the remembered pieces of a worker may take; beyond it the memory starts afresh.
+REMEMBERED_BYTES = 1 << 27
+# The longest piece worth remembering, in characters.  Text without spaces is one long piece.
+LONGEST_REMEMBERED = 32
+# What a remembered piece takes beside its characters.
+_ENTRY_BYTES = 100
 # New pieces encoded at a time.
 TOGETHER = 20_000
 
@@ -63,21 +67,28 @@ def encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(encoding.ids, np.int64), np.searchsorted(found, starts)
 
 
-class Pieces:
-    """Results per piece of text: known ones from memory, new ones from ``encode``, many at a time."""
+class PieceSums:
+    """Sum a number over the pieces of a text: known ones from memory, new ones from ``measure``, many at a time.
 
-    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable], known: dict | None = None):
-        self.cut, self.encode = cut, encode
-        self.start = known or {}
-        self.known = dict(self.start)
+    The memory is bounded in bytes, whatever the texts hold.  ``start`` is always known.
+    """
+
+    def __init__(self, cut: Callable[[str], list[str]], measure: Callable[[list[str]], Iterable[int]], start: dict[str, int]):
+        self.cut, self.measure, self.start = cut, measure, start
+        self.known, self.size = dict(start), 0
 
-    def __call__(self, texts: Iterable[str]) -> Iterable[list]:
-        """For each text, the results of its pieces in order."""
-        cut = [self.cut(t) for t in texts]
-        if len(self.known) > REMEMBERED + len(self.start):
-            self.known = dict(self.start)
-        new = list(set().union(*cut).difference(self.known))
+    def __call__(self, text: str) -> int:
+        pieces = self.cut(text)
+        new = list(set(pieces).difference(self.known))
         for i in range(0, len(new), TOGETHER):
             some = new[i : i + TOGETHER]
-            self.known.update(zip(some, self.encode(some)))
-        return [map(self.known.__getitem__, pieces) for pieces in cut]
+            self.known.update(zip(some, self.measure(some)))
+        total = sum(map(self.known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self.known[piece]
+            else:
+                self.size += sys.getsizeof(piece) + _ENTRY_BYTES
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.size = dict(self.start), 0
+        return total
