@@ -13,19 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from postlens.llm.stored import run_folder, stored
-from postlens.llm.tokens import load_tokenizer, read_definition
-from postlens.llm.word_table import encode_texts
+from postlens.llm.tokens import WordIds, load_tokenizer, read_definition, task_memory
+from postlens.llm.word_table import map_last, split_words
 from postlens.operators.ordering import running_sum
 
 # Tokens of the ordered stream that one sort handles.
 SPAN = 1 << 20
-# Words that are encoded once for all tasks.
-TABLE_WORDS = 1 << 19
 # The least tokens of a turn: a source with a smaller part of a window takes turns less often.
 LEAST_TURN = 64
 
@@ -35,9 +34,15 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, text_
 
     Every document ends with ``end_id``; a null text is empty and has only that.
     """
-    largest = max(load_tokenizer(read_definition(tokenizer_path)).get_vocab_size(), end_id + 1)
+    definition = read_definition(tokenizer_path)
+    largest = max(load_tokenizer(definition).get_vocab_size(), end_id + 1)
     size = 2 if largest <= 1 << 16 else 4
-    encoded = encode_texts(docs, tokenizer_path, table_words=TABLE_WORDS, id_bytes=size, text_col=text_col)
+
+    def make():
+        encode = task_memory(("ids", hash(definition), size), lambda: WordIds(load_tokenizer(definition), size))
+        return lambda texts: pa.array(encode([split_words(t) for t in texts.to_pylist()]), pa.binary())
+
+    encoded = map_last(docs, text_col, pa.field("ids", pa.binary()), lambda texts: pc.fill_null(pc.binary_length(texts), 0), make)
     encoded = encoded.withColumn("ids", F.concat("ids", F.lit(end_id.to_bytes(size, "little"))))
     return encoded.withColumn("n_tokens", F.expr(f"length(ids) div {size}"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.stored import run_folder, stored
-from postlens.llm.tokens import encode_words, load_tokenizer, read_definition
+from postlens.llm.tokens import load_tokenizer, packed_ids, read_definition
 
 # Words of the table, and their greatest length: together they bound its size.
 TABLE_WORDS = 1 << 18
@@ -30,7 +30,7 @@ WORD_LENGTH = 64
 _TOGETHER = 1_000_000
 
 
-def _split(text: str | None) -> list[str]:
+def split_words(text: str | None) -> list[str]:
     """The words of a text as Spark splits them: at spaces and line ends only.
 
     Rarer white space stays inside a word, where the tokenizer finds it.
@@ -38,13 +38,6 @@ def _split(text: str | None) -> list[str]:
     return (text or "").replace("\n", " ").split(" ")
 
 
-def _encoded(tokenizer, words: list[str], id_bytes: int) -> Iterator[bytes]:
-    """The ids of each word as little-endian integers."""
-    ids, bounds = encode_words(tokenizer, words)
-    data, bounds = ids.astype(f"<u{id_bytes}").tobytes(), (id_bytes * bounds).tolist()
-    return (data[a:b] for a, b in zip(bounds, bounds[1:]))
-
-
 def frequent_words(docs: DataFrame, size: int = TABLE_WORDS, *, text_col: str = "text") -> DataFrame:
     """``word``: at most ``size`` words, those that occur most often in all texts.
 
@@ -71,7 +64,7 @@ def encode_table(words: DataFrame, tokenizer_path: str, id_bytes: int = 4) -> di
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition)
         for batch in batches:
-            ids = pa.array(_encoded(tokenizer, batch.column(0).to_pylist(), id_bytes), pa.binary())
+            ids = pa.array(packed_ids(tokenizer, batch.column(0).to_pylist(), id_bytes), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["word", "ids"])
 
     table = words.mapInArrow(rows, "word string, ids binary").toArrow()
@@ -88,7 +81,7 @@ def _slices(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]
         first = last
 
 
-def _map_last(df: DataFrame, column: str, made: pa.Field, sizes, make) -> DataFrame:
+def map_last(df: DataFrame, column: str, made: pa.Field, sizes, make) -> DataFrame:
     """Add the column ``made`` from ``column``, slice by slice; ``make`` gives a task its function."""
     kind = {pa.binary(): "binary", pa.string(): "string"}[made.type]
     others = [f for f in df.schema.fields if f.name not in (column, made.name)]
@@ -122,15 +115,15 @@ def encode_texts(
         tokenizer, known = load_tokenizer(definition), shared.value
 
         def turn(texts: pa.Array) -> pa.Array:
-            cut = [_split(t) for t in texts.to_pylist()]
+            cut = [split_words(t) for t in texts.to_pylist()]
             rare = list(set().union(*cut).difference(known))
-            here = dict(zip(rare, _encoded(tokenizer, rare, id_bytes)))
+            here = dict(zip(rare, packed_ids(tokenizer, rare, id_bytes)))
             find = lambda word: known.get(word) or here.get(word, b"")
             return pa.array([b"".join(map(find, words)) for words in cut], pa.binary())
 
         return turn
 
-    return _map_last(docs, text_col, pa.field("ids", pa.binary()), lambda texts: pc.fill_null(pc.binary_length(texts), 0), make)
+    return map_last(docs, text_col, pa.field("ids", pa.binary()), lambda texts: pc.fill_null(pc.binary_length(texts), 0), make)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -159,4 +152,4 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
         return turn
 
-    return _map_last(encoded, "ids", pa.field("decoded", pa.string()), lambda ids: pc.fill_null(pc.binary_length(ids), 0), make)
+    return map_last(encoded, "ids", pa.field("decoded", pa.string()), lambda ids: pc.fill_null(pc.binary_length(ids), 0), make)
