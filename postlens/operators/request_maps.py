@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens import session
 from postlens.functions.text import whitespace_tokens
 from postlens.operators.cluster import kmeans_pipeline
 from postlens.operators.features import CLUSTER_WIDTH, without_stop_words
 from postlens.operators.ordering import running_sum
 from postlens.operators.stories import DEFAULT_K, story_markers
+from postlens.sources.sinks import materialize
 
 DEFAULT_POSTS = 1000
 # Places at which posts and requests meet at a time.
@@ -95,7 +97,8 @@ def fit_stories(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, groups:
 def _cluster_in_tasks(gathered: DataFrame, seed: int) -> DataFrame:
     """Add ``cluster``: the posts of each request clustered by themselves, one request at a time in a task."""
     kept = [f for f in gathered.schema.fields if f.name != "text"]
-    counted = gathered.withColumn("_terms", without_stop_words(whitespace_tokens("text")))
+    # Dealt out first, so that the texts travel without their features.
+    counted = gathered.repartition("request_id").withColumn("_terms", without_stop_words(whitespace_tokens("text")))
     counted = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=CLUSTER_WIDTH).transform(counted)
     schema = T.StructType([*kept, T.StructField("text", T.StringType()), T.StructField("cluster", T.IntegerType())])
 
@@ -121,8 +124,10 @@ def cluster_requests(gathered: DataFrame, *, seed: int = 1, in_task: int = IN_TA
     """
     large = F.col("n_posts") * F.col("k") > in_task
     parts = [_cluster_in_tasks(gathered.where(~large), seed)]
-    for r in gathered.where(large).select("request_id", "k").distinct().collect():
-        own = gathered.where(F.col("request_id") == r["request_id"])
+    spark = gathered.sparkSession
+    apart = materialize(spark, gathered.where(large), session.job_dir(spark, "large_requests"))
+    for r in apart.select("request_id", "k").distinct().collect():
+        own = apart.where(F.col("request_id") == r["request_id"])
         fitted = kmeans_pipeline(k=r["k"], seed=seed).fit(own) if r["k"] > 1 else None
         assigned = fitted.transform(own) if fitted else own.withColumn("cluster", F.lit(0))
         parts.append(assigned.select(*gathered.columns, F.col("cluster").cast("int").alias("cluster")))
@@ -134,12 +139,18 @@ def mark_requests(clustered: DataFrame) -> DataFrame:
 
     That is the cluster with most posts whose text contains the term, the lowest of equals,
     and cluster 0 without a match.  A null term matches nothing, an empty one everything.
+    Only a row per request meets the posts, which stay where they are; ``clustered`` is read
+    twice, so it should be stored.
     """
-    matches = F.count_if(F.col("text").contains(F.col("term"))).over(Window.partitionBy("request_id", "cluster"))
-    best = F.max(F.struct("_matches", (-F.col("cluster")).alias("_lowest"))).over(Window.partitionBy("request_id"))
-    marked = clustered.withColumn("_matches", matches).withColumn("_best", best)
-    chosen = F.when(F.col("_best._matches") > 0, -F.col("_best._lowest")).otherwise(0)
-    return story_markers(marked.withColumn("_chosen", chosen), F.col("term"), F.col("_chosen")).drop("_matches", "_best", "_chosen")
+    matches = F.count_if(F.col("text").contains(F.col("term"))).alias("n")
+    counts = clustered.groupBy(F.col("request_id").alias("_request"), "cluster").agg(matches)
+    best = counts.groupBy("_request").agg(F.max(F.struct("n", (-F.col("cluster")).alias("lowest"))).alias("_best"))
+    # Stored, so that Spark knows how small it is.
+    spark = clustered.sparkSession
+    best = materialize(spark, best, session.job_dir(spark, "request_stories"))
+    marked = clustered.join(best, F.col("request_id").eqNullSafe(F.col("_request")))
+    chosen = F.when(F.col("_best.n") > 0, -F.col("_best.lowest")).otherwise(0)
+    return story_markers(marked.withColumn("_chosen", chosen), F.col("term"), F.col("_chosen")).drop("_request", "_best", "_chosen")
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
