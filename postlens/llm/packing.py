@@ -9,7 +9,7 @@ ordered stream every ``window`` tokens fills every sequence but the last.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,12 @@ SPAN = 1 << 20
 LEAST_TURN = 64
 
 
+def _packed_words(definition: str, kind: str) -> Callable[[list[str | None]], list[list[bytes]]]:
+    """A function that gives the words of texts as ids of the number type ``kind``."""
+    words = WordIds(load_tokenizer(definition), np.dtype(kind).itemsize)
+    return lambda texts: words.by_word([split_words(t) for t in texts])
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, text_col: str = "text") -> DataFrame:
     """Replace the text by ``ids`` (packed little-endian, 2 or 4 bytes each) and ``n_tokens``.
 
@@ -39,8 +45,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, text_
     size = 2 if largest <= 1 << 16 else 4
 
     def make():
-        encode = task_memory(("ids", hash(definition), size), lambda: WordIds(load_tokenizer(definition), size))
-        return lambda texts: pa.array(encode([split_words(t) for t in texts.to_pylist()]), pa.binary())
+        words = task_memory(("ids", hash(definition), size), lambda: _packed_words(definition, f"<u{size}"))
+        return lambda texts: pa.array(map(b"".join, words(texts.to_pylist())), pa.binary())
 
     encoded = map_last(docs, text_col, pa.field("ids", pa.binary()), lambda texts: pc.fill_null(pc.binary_length(texts), 0), make)
     encoded = encoded.withColumn("ids", F.concat("ids", F.lit(end_id.to_bytes(size, "little"))))

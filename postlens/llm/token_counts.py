@@ -7,6 +7,8 @@ tokenizer merge only the others, each distinct one once.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,12 @@ def whole_tokens(definition: str) -> list[str]:
     return [s for s, e in zip(strings, found) if len(e.ids) == 1]
 
 
-def _counted_pieces(definition: str, single: list[str]) -> PieceSums:
+def _counted_pieces(definition: str, single: list[str]) -> Callable[[list[str]], Iterator[list[int]]]:
+    """A function that gives the numbers of tokens of the pieces of texts."""
     tokenizer = load_tokenizer(definition)
     merged = lambda pieces: map(len, tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
-    return PieceSums(BEFORE_SPACED_WORD.split, merged, dict.fromkeys(single, 1))
+    sums = PieceSums(BEFORE_SPACED_WORD.split, merged, dict.fromkeys(single, 1))
+    return lambda texts: map(sums.by_piece, texts)
 
 
 def count_tokens(
@@ -44,7 +48,7 @@ def count_tokens(
         pieces = task_memory(key, lambda: _counted_pieces(definition, single))
 
         def count(text: str | None) -> tuple:
-            n = pieces(text or "")
+            n = sum(next(pieces([text or ""])))
             return len((text or "").encode()), n, n > limit
 
         return count

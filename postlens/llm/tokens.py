@@ -96,12 +96,16 @@ class WordIds:
         self.recent, self.earlier, self.size = {}, {}, 0
 
     def __call__(self, texts: list[list[str]]) -> list[bytes]:
+        return [b"".join(ids) for ids in self.by_word(texts)]
+
+    def by_word(self, texts: list[list[str]]) -> list[list[bytes]]:
+        """For each text, the ids of its words in order."""
         new = set().union(*texts).difference(self.recent)
         found = {word: self.earlier[word] for word in new.intersection(self.earlier)}
         fresh = list(new.difference(found))
         found.update(zip(fresh, packed_ids(self.tokenizer, fresh, self.id_bytes)))
         self.recent.update(found)
-        ids = [b"".join(map(self.recent.__getitem__, words)) for words in texts]
+        ids = [list(map(self.recent.__getitem__, words)) for words in texts]
         for word in [w for w in new if len(w) > LONGEST_REMEMBERED]:
             del self.recent[word], found[word]
         self.size += sum(map(sys.getsizeof, chain(found, found.values()))) + _ENTRY_BYTES * len(found)
@@ -121,12 +125,16 @@ class PieceSums:
         self.known, self.size = dict(start), 0
 
     def __call__(self, text: str) -> int:
+        return sum(self.by_piece(text))
+
+    def by_piece(self, text: str) -> list[int]:
+        """The numbers of the text's pieces in order."""
         pieces = self.cut(text)
         new = list(set(pieces).difference(self.known))
         for i in range(0, len(new), TOGETHER):
             some = new[i : i + TOGETHER]
             self.known.update(zip(some, self.measure(some)))
-        total = sum(map(self.known.__getitem__, pieces))
+        numbers = list(map(self.known.__getitem__, pieces))
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
                 del self.known[piece]
@@ -134,4 +142,4 @@ class PieceSums:
                 self.size += sys.getsizeof(piece) + _ENTRY_BYTES
         if self.size > REMEMBERED_BYTES:
             self.known, self.size = dict(self.start), 0
-        return total
+        return numbers
