@@ -226,3 +226,24 @@ def test_stored_topics_are_described_in_words(spark, sf001, tmp_path):
     rows = spark.read.parquet(f"{path}/topic_terms").collect()
     words = {w for r in spark.read.parquet(f"{path}/rows").collect() for w in r["text"].lower().split()}
     assert len(rows) == 80 and {r["term"] for r in rows} <= words
+
+
+def test_sparse_kmeans_fits_like_the_library_and_sends_only_changes(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+
+    from postlens.operators.features import featurizer_stages
+    from postlens.operators.lloyd import centre_changes, fit_centres, squared_error
+
+    posts = _planted(spark)
+    table = Pipeline(stages=featurizer_stages(1 << 12, "tfidf", 0)).fit(posts).transform(posts).select("features").persist()
+    library = KMeans(k=3, seed=1, maxIter=20, solver="row").fit(table)
+    centres = fit_centres(table, 3)
+    assert np.allclose(centres.T, np.array(library.clusterCenters()))
+    near = library.transform(table).collect()
+    expected = sum(np.sum((r["features"].toArray() - library.clusterCenters()[r["prediction"]]) ** 2) for r in near)
+    assert np.isclose(squared_error(table, centres), expected)
+    shared = spark.sparkContext.broadcast(centres)
+    assert centre_changes(table, None, shared).count() > 0
+    assert centre_changes(table, shared, shared).count() == 0
+    table.unpersist()
