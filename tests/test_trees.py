@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.linalg import SparseVector
 
 from postlens.operators import classify
-from postlens.operators.trees import TermTrees
+from postlens.operators.trees import TermTrees, TermTreesModel
 
 
 def _table(spark, rows):
@@ -35,3 +35,15 @@ def test_the_first_split_gains_most(spark):
     model = TermTrees(depth=1).fit(_table(spark, rows))
     found = (model.getOrDefault(model.splits)[2], model.getOrDefault(model.thresholds)[0])
     assert np.isclose(tried[found], min(tried.values()))
+
+
+def test_a_forest_repeats_itself_and_can_be_stored(spark, tmp_path):
+    rows = [({i % 6: 1.0, (i * 5 + 1) % 6: 2.0}, i % 6 < 3) for i in range(240)]
+    table = _table(spark, rows)
+    model = classify.fit("random_forest", table)
+    model.write().save(str(tmp_path / "forest"))
+    first = classify.predict(model, table, ["id", "label"]).orderBy("id").collect()
+    again = classify.predict(classify.fit("random_forest", table), table, ["id", "label"]).orderBy("id").collect()
+    stored = classify.predict(TermTreesModel.load(str(tmp_path / "forest")), table, ["id", "label"]).orderBy("id").collect()
+    assert first == again == stored
+    assert sum(r["prediction"] == r["label"] for r in first) > 200
