@@ -247,3 +247,29 @@ def test_sparse_kmeans_fits_like_the_library_and_sends_only_changes(spark):
     assert centre_changes(table, None, shared).count() > 0
     assert centre_changes(table, shared, shared).count() == 0
     table.unpersist()
+
+
+def test_clustered_posts_match_the_library_and_send_less(spark, monkeypatch):
+    from postlens.operators import lloyd
+
+    sent, changes = [], lloyd.centre_changes
+
+    def counted(features, before, now):
+        found = changes(features, before, now)
+        sent.append(found.count() / now.value.size)
+        return found
+
+    monkeypatch.setattr(lloyd, "centre_changes", counted)
+    # Made-up posts of a few common and many rare words.
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join([*(f"w{x}" for x in rng.integers(0, 25, 6)), *(f"r{i}x{j}" for j in range(4))])) for i in range(600)]
+    posts = spark.createDataFrame([*rows, (600, "")], "id long, text string").persist()
+    model = cluster.kmeans_pipeline(k=5).fit(posts)
+    expected = {r["id"]: r for r in cluster.assign(spark, model, posts, ["id"]).collect()}
+    got = {r["id"]: r for r in clusters.kmeans_clusters(posts, 5).collect()}
+    assert got.keys() == expected.keys() and {r["cluster"] for r in got.values()} == {r["cluster"] for r in expected.values()}
+    assert all(got[i]["cluster"] == r["cluster"] and np.isclose(got[i]["distance"], r["distance"]) for i, r in expected.items())
+    # Whole centres would make it 1 for each iteration.
+    assert len(sent) > 1 and sum(sent) < len(sent) / 2
+    posts.unpersist()
+    assert clusters.kmeans_clusters(posts.limit(0)).collect() == []
