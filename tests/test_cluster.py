@@ -273,3 +273,26 @@ def test_clustered_posts_match_the_library_and_send_less(spark, monkeypatch):
     assert len(sent) > 1 and sum(sent) < len(sent) / 2
     posts.unpersist()
     assert clusters.kmeans_clusters(posts.limit(0)).collect() == []
+
+
+def test_topics_are_fitted_without_a_graph_of_terms(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from postlens.operators.topics import TermTopicsModel
+
+    # Made-up posts on three subjects that share no word, one without words, each text twice.
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"{'abc'[i % 3]}{x}" for x in rng.integers(0, 12, 40)) for i in range(150)] + [""]
+    posts = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 2)], "id long, text string").repartition(3)
+    model = cluster.lda_pipeline(k=3, width=1 << 12, min_doc_freq=2).fit(posts)
+    assert isinstance(model.stages[-1], TermTopicsModel)
+    got = {r["id"]: r for r in cluster.topics(model, posts, ["id"], 3).collect()}
+    subjects = [{got[i]["topic"] for i in range(s, 150, 3)} for s in range(3)]
+    assert all(len(s) == 1 for s in subjects) and len(set.union(*subjects)) == 3
+    assert all(np.allclose(got[i]["topic_distribution"], got[i + 151]["topic_distribution"]) for i in range(151))
+    assert np.allclose(got[150]["topic_distribution"], 1 / 3)
+    model.write().save(str(tmp_path / "model"))
+    again = cluster.topics(PipelineModel.load(str(tmp_path / "model")), posts, ["id"], 3).collect()
+    assert all(np.allclose(got[r["id"]]["topic_distribution"], r["topic_distribution"]) for r in again)
+    described = model.stages[-1].describe(1 << 12)
+    assert all(np.isclose(sum(w for t, _, _, w in described if t == topic), 1.0) for topic in range(3))
