@@ -269,6 +269,7 @@ def test_clustered_posts_match_the_library_and_send_less(spark, monkeypatch):
     got = {r["id"]: r for r in clusters.kmeans_clusters(posts, 5).collect()}
     assert got.keys() == expected.keys() and {r["cluster"] for r in got.values()} == {r["cluster"] for r in expected.values()}
     assert all(got[i]["cluster"] == r["cluster"] and np.isclose(got[i]["distance"], r["distance"]) for i, r in expected.items())
+    assert [i for i, r in got.items() if r["distance"] == 0] == [i for i, r in expected.items() if r["distance"] == 0]
     # Whole centres would make it 1 for each iteration.
     assert len(sent) > 1 and sum(sent) < len(sent) / 2
     posts.unpersist()
