benchmark_overlap: split texts between words instead of extracting each word

Symptom: finding benchmark passages took 736 CPU seconds per GB of documents, nearly all of it in the JVM.
Evidence: three stages split every text into words, and regexp_extract_all, which makes several objects for each match, took five times as long as split on the same texts, at any text length.
Fix: words() splits the text at what stands between words and drops the empty parts at its ends; the words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 984 -> 468 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 8499 -> 2792 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 24.19 GB, longest task 68 -> 28 s, peak JVM execution memory of a task 160 -> 160 MB; with hot keys, at 0.6 GB of input CPU 457 -> 326 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from postlens.llm.stored import row_key, run_folder, stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words: ASCII other than digits and small letters.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 # Probes agree nearly when their distance differs by at most this many words from the item's.
 SLACK = 5
@@ -32,7 +33,8 @@ def words(text: Column) -> Column:
     """The words of a text in lower case (A-Z only); none for a null text."""
     ascii_only = F.octet_length(text) == F.length(text)
     lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    # A text that begins or ends between words has an empty part there.
+    return F.coalesce(F.array_remove(F.split(lower, BETWEEN), ""), F.array().cast("array<string>"))
 
 
 def _postings(tokens: DataFrame, terms: DataFrame, reduce_pass) -> DataFrame:

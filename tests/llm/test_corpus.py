@@ -4,7 +4,9 @@ import re
 import string
 from collections import Counter
 
-from postlens.llm.benchmark_index import benchmark_overlap, drop_contaminated
+from pyspark.sql import functions as F
+
+from postlens.llm.benchmark_index import benchmark_overlap, drop_contaminated, words
 from postlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -44,6 +46,15 @@ def test_near_duplicates_equal_brute_force(spark, sf0001):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_texts_are_split_between_words(spark):
+    texts = [None, "", " ", "...", "One", "One,TWO", " é É 9x ", "a\x00b\x7fc@d[e`f{g", "😀 İx\n", "\u2003a\u00a0b"]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string").select("i", words(F.col("text")).alias("words"))
+    expected = {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER)) for i, t in enumerate(texts)}
+    assert {r.i: r.words for r in found.collect()} == expected
+    # Extracting words makes several objects for each of them.
+    assert "regexp_extract_all" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_benchmark_overlap_equals_brute_force(spark, sf0001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").collect()]
