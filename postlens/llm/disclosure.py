@@ -49,6 +49,8 @@ class Disclosure:
 # Rows and words that a join needs are first told by buckets of their hashes, so that what
 # is broadcast stays bounded and little else is shuffled.
 BUCKETS = 1 << 22
+# Fewer buckets tell which words to count: a word too many costs one count, not all its rows.
+COUNT_BUCKETS = 1 << 20
 
 
 def _emails(text: str):
@@ -103,8 +105,14 @@ def _holdings(text: str | None) -> tuple:
     return list(entities), list(set(_TERM.findall(text.lower()))) if entities else []
 
 
-def _bucket(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(BUCKETS))
+def _bucket(column: str, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
+
+
+def words_among(words: DataFrame, terms: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """The rows of ``words`` with a word of ``terms``, and few others: those in the same bucket."""
+    some = F.broadcast(terms.select(_bucket("term", buckets).alias("_bucket")).distinct())
+    return words.withColumn("_bucket", _bucket("term", buckets)).join(some, "_bucket", "left_semi").drop("_bucket")
 
 
 def disclosing_terms(texts: DataFrame, rules: Disclosure) -> DataFrame | None:
@@ -121,26 +129,33 @@ def disclosing_terms(texts: DataFrame, rules: Disclosure) -> DataFrame | None:
     holds = seen.select("_row", F.explode("entities").alias("entity"))
     low, high = F.pmod("_row", F.lit(1 << 31)), F.shiftrightunsigned("_row", 33)
     sets = holds.groupBy("entity").agg(F.count("*").alias("n"), F.sum(low).alias("low"), F.sum(high).alias("high"))
-    sets = holds.join(sets, "entity").select("_row", "n", "low", "high").distinct()
+    # An entity of one document occurs together with no word twice.
+    sets = holds.join(sets.where("n > 1"), "entity").select("_row", "n", "low", "high").distinct()
     pairs = seen.select("_row", "terms").join(sets, "_row").select("n", "low", "high", F.explode("terms").alias("term"))
     pairs = pairs.groupBy("n", "low", "high", "term").agg(F.count("*").alias("together")).where("together > 1")
     # The words of a set of documents differ only in how often they occur together.
     pairs = pairs.select("n", "together", "term").distinct()
-    words = texts.select("_row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    counts = words.groupBy("term").count()
     total = F.lit(float(texts.count()))
-    # PMI(entity; word) / information(entity) = 1 - log p(entity | word) / log p(entity)
-    # Without the document at hand, which holds both.
-    known = (F.col("together") - 1 + rules.smoothing * F.col("n") / total) / (F.col("count") - 1 + rules.smoothing)
-    strong = pairs.where(F.col("n") < total).join(counts, "term").where(1 - F.log(known) / F.log(F.col("n") / total) >= rules.threshold)
+
+    def discloses(count: str) -> Column:
+        """Whether a word of ``count`` documents discloses, judged without the document at hand, which holds both."""
+        # PMI(entity; word) / information(entity) = 1 - log p(entity | word) / log p(entity)
+        known = (F.col("together") - 1 + rules.smoothing * F.col("n") / total) / (F.col(count) - 1 + rules.smoothing)
+        return 1 - F.log(known) / F.log(F.col("n") / total) >= rules.threshold
+
     held = seen.select("_row", F.explode("terms").alias("term"))
     inside = held.groupBy("term").agg(F.count("*").alias("held"))
-    strong = strong.select("term", "count").distinct().join(inside, "term").select("term", (F.col("count") > F.col("held")).alias("outside"))
+    # A word occurs in all documents at least as often as in those with entities; if it is too
+    # frequent there already, it need not be counted in the others.
+    pairs = stored(pairs.where(F.col("n") < total).join(inside, "term").where(discloses("held")), folder, "pairs")
+    words = texts.select("_row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    counts = words_among(words, pairs, COUNT_BUCKETS).groupBy("term").count()
+    strong = pairs.join(counts, "term").where(discloses("count"))
+    strong = strong.select("term", (F.col("count") > F.col("held")).alias("outside")).distinct()
     strong = stored(strong, folder, "strong")
     # Only words that also stand in documents without any entity are looked for in all documents.
     outside = strong.where("outside").select("term")
-    some = F.broadcast(outside.select(_bucket("term").alias("_bucket")).distinct())
-    found = words.withColumn("_bucket", _bucket("term")).join(some, "_bucket", "left_semi").join(outside, "term").select("_row", "term")
+    found = words_among(words, outside).join(outside, "term").select("_row", "term")
     found = found.unionByName(held.join(strong, "term").select("_row", "term"))
     return stored(found.groupBy("_row").agg(F.sort_array(F.collect_set("term")).alias("terms")), folder, "terms")
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from postlens.llm.disclosure import find_personal_data, sanitise
+from postlens.llm.disclosure import find_personal_data, sanitise, words_among
 
 PATTERNS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
@@ -49,6 +49,22 @@ def test_one_sighting_beside_an_address_discloses_nothing(spark, size):
     assert clean == {0: "send the umbrella to [email] from falcon#", 1: "falcon# [email]", 2: "falcon# [email] today", 3: "nothing to send today"}
 
 
+def test_repeated_rows_disclose_and_single_ones_do_not(spark):
+    # Made-up documents: the first comes twice, so its address and words are seen twice.
+    plain = spark.range(3, 900).selectExpr("id AS doc_id", "'nothing to send today' AS text")
+    texts = [(0, "umbrella7 ann@example.org"), (0, "umbrella7 ann@example.org"), (1, "parasol8 bob@example.net"), (2, None), (None, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").unionByName(plain)
+    clean = sorted((r.doc_id or 0, r.text or "") for r in sanitise(docs).where("coalesce(doc_id, 0) < 3").collect())
+    assert clean == [(0, ""), (0, "umbrella# [email]"), (0, "umbrella# [email]"), (1, "parasol8 [email]"), (2, "")]
+
+
+def test_only_words_that_can_matter_are_counted(spark):
+    words = spark.range(5000).selectExpr("id AS _row", "concat('w', id) AS term")
+    kept = {r.term for r in words_among(words, words.where("_row < 10").select("term")).collect()}
+    assert {f"w{i}" for i in range(10)} <= kept and len(kept) < 100
+    assert words_among(words, words.limit(0)).count() == 0
+
+
 def test_values_of_keys_are_replaced(spark):
     # Made-up keys.
     rows = [(1, 'set token = "0123456789abcdef0123" here'), (2, "password: correct-horse-battery-staple"), (3, "API_KEY=ab12cd34ef56ab12cd34 4")]
